@@ -146,6 +146,12 @@ class RangeIndex:
 
 
 def build_range_index(rules: DataFrame, validate: bool = True) -> RangeIndex:
+    """Prepare ``rules`` for :func:`geolocate`.
+
+    Exact repeats of a line say the same thing and are kept once; ranges
+    that still overlap, or are inverted, make the lookup ambiguous and fail.
+    """
+    rules = rules.distinct()
     plan = plan_buckets(rules)
     if validate:
         assert_usable(rules, plan)

@@ -80,3 +80,51 @@ def launch_vs_first_visit(spark: SparkSession, root: str) -> DataFrame:
     """Per day, launch events against visitors first seen that day."""
     configure(spark)
     return history.launch_vs_first_visit(_history(spark, root))
+
+
+# DuckDB statements of what the visitor queries return, over the tables
+# registered as views under their names.
+
+EVENT_DAYS_CTE = """
+ev AS (
+    SELECT row_key, TRY_CAST(access_time AS BIGINT) AS t,
+           DATE '1970-01-01' + CAST(floor(TRY_CAST(access_time AS BIGINT) / 86400000) AS INTEGER) AS day,
+           uid, en, pl, b_usa, province,
+           CASE WHEN b_usa IS NULL THEN NULL
+                WHEN contains(lower(b_usa), 'ios') THEN 'ios'
+                WHEN contains(lower(b_usa), 'android') THEN 'android'
+                WHEN contains(lower(b_usa), 'windows') OR contains(lower(b_usa), 'linux') THEN 'pc'
+                ELSE 'other' END AS agent_platform
+    FROM event_log
+)
+"""
+
+DAILY_UV_SQL = "WITH " + EVENT_DAYS_CTE + "SELECT day, count(DISTINCT uid)::BIGINT AS uv FROM ev GROUP BY day"
+
+DAILY_UV_FEED_SQL = "WITH " + EVENT_DAYS_CTE + """
+SELECT strftime(day, '%Y-%m-%d') AS day,
+       '{"day":"' || strftime(day, '%Y-%m-%d') || '","uvCount":"' || CAST(count(DISTINCT uid) AS VARCHAR) || '"}'
+         AS record
+FROM ev GROUP BY ev.day
+"""
+
+CLASSIFY_PLATFORM_SQL = "WITH " + EVENT_DAYS_CTE + """
+SELECT row_key, pl, agent_platform AS platform FROM ev WHERE b_usa IS NOT NULL
+"""
+
+DAILY_PLATFORM_UV_SQL = "WITH " + EVENT_DAYS_CTE + """
+SELECT day, CASE WHEN b_usa IS NOT NULL THEN agent_platform ELSE pl END AS platform,
+       count(DISTINCT uid)::BIGINT AS uv
+FROM ev GROUP BY ALL
+"""
+
+SESSIONIZE_SQL = "WITH " + EVENT_DAYS_CTE + """,
+f AS (
+    SELECT row_key, uid, t,
+           CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > 120000 THEN 1 ELSE 0 END AS nw
+    FROM ev WINDOW w AS (PARTITION BY uid ORDER BY t)
+),
+g AS (SELECT *, sum(nw) OVER (PARTITION BY uid ORDER BY t ROWS UNBOUNDED PRECEDING) AS grp FROM f)
+SELECT row_key, uid, t AS access_time, uid || '_' || CAST(min(t) OVER (PARTITION BY uid, grp) AS VARCHAR) AS session_id
+FROM g
+"""

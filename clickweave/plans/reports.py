@@ -256,3 +256,168 @@ def replace_task_result(spark: SparkSession, root: str, target: str | None = Non
     if schema is None:
         schema = task_results.result_schema(_area_top3_product(spark, root, tasks.TaskRange(0, 0, 0)))
     return task_results.read_task_results(spark, target, schema)
+
+
+# DuckDB statements of what the task reports return for the lowest usable
+# task, over the tables registered as views under their names.
+
+TASK_WINDOW_SQL = r"""
+WITH p AS (
+    SELECT task_id,
+           CASE WHEN json_valid(task_param) AND TRY(json_type(task_param)) = 'OBJECT'
+                THEN TRY(json_extract_string(task_param, '$.startDate')) END AS sd,
+           CASE WHEN json_valid(task_param) AND TRY(json_type(task_param)) = 'OBJECT'
+                THEN TRY(json_extract_string(task_param, '$.endDate')) END AS ed
+    FROM spark_task
+), m AS (
+    SELECT task_id,
+           CASE WHEN regexp_full_match(sd, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN epoch_us(try_strptime(sd, '%Y-%m-%d %H:%M:%S')) // 1000 END AS s,
+           CASE WHEN regexp_full_match(ed, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN epoch_us(try_strptime(ed, '%Y-%m-%d %H:%M:%S')) // 1000 END AS e
+    FROM p
+)
+SELECT CAST(task_id AS BIGINT) AS task_id, (s IS NOT NULL AND e IS NOT NULL) AS valid,
+       CASE WHEN s IS NOT NULL AND e IS NOT NULL THEN s END AS start_ms,
+       CASE WHEN s IS NOT NULL AND e IS NOT NULL THEN e END AS end_ms
+FROM m
+"""
+
+TASK_EVENTS_CTE = "WITH tw AS (" + TASK_WINDOW_SQL + r"""),
+t AS (SELECT * FROM tw WHERE valid ORDER BY task_id LIMIT 1),
+ev AS (
+    SELECT t.task_id, e.row_key, TRY_CAST(e.access_time AS BIGINT) AS access_time,
+           DATE '1970-01-01' + CAST(floor(TRY_CAST(e.access_time AS BIGINT) / 86400000) AS INTEGER) AS day,
+           e.uid, e.sid, e.en, e.b_n, e.os_n, e.kw, e.gid, e.country, e.province, e.city
+    FROM event_log e, t
+    WHERE TRY_CAST(e.access_time AS BIGINT) >= t.start_ms AND TRY_CAST(e.access_time AS BIGINT) < t.end_ms
+),
+goods_ok AS (SELECT CAST(goods_id AS BIGINT) AS goods_id, CAST(cat_id AS INTEGER) AS cat_id
+             FROM goods WHERE goods_id > 0 AND goods_id < 2147483647),
+sess AS (
+    SELECT task_id, sid,
+           first(country ORDER BY access_time, row_key) AS country,
+           first(province ORDER BY access_time, row_key) AS province,
+           first(city ORDER BY access_time, row_key) AS city,
+           (max(access_time) - min(access_time)) // 1000 AS visit_length,
+           count(*) FILTER (WHERE en = 'e_pv')::BIGINT AS step_length,
+           coalesce(list(kw ORDER BY access_time, kw) FILTER (WHERE en = 'e_s' AND regexp_matches(kw, '\S')),
+                    []::VARCHAR[]) AS keywords,
+           coalesce(list(gid ORDER BY access_time, gid) FILTER (WHERE en = 'e_ad' AND regexp_matches(gid, '\S')),
+                    []::VARCHAR[]) AS goods_ids
+    FROM ev WHERE sid IS NOT NULL GROUP BY task_id, sid
+),
+idle AS (
+    SELECT task_id, uid, access_time, en,
+           CASE WHEN lag(access_time) OVER w IS NULL OR access_time - lag(access_time) OVER w > 120000
+                THEN 1 ELSE 0 END AS nw
+    FROM ev WINDOW w AS (PARTITION BY uid ORDER BY access_time)
+),
+idle_sess AS (
+    SELECT task_id, uid, grp, (max(access_time) - min(access_time)) // 1000 AS visit_length,
+           count(*) FILTER (WHERE en = 'e_pv')::BIGINT AS step_length
+    FROM (SELECT *, sum(nw) OVER (PARTITION BY uid ORDER BY access_time ROWS UNBOUNDED PRECEDING) AS grp FROM idle)
+    GROUP BY task_id, uid, grp
+),
+city_carts AS (
+    SELECT task_id, province, city, gid, count(*)::BIGINT AS cart_count
+    FROM ev WHERE en = 'e_ad' AND regexp_matches(gid, '\S') GROUP BY ALL
+),
+prov_carts AS (
+    SELECT task_id, province, gid, sum(cart_count)::BIGINT AS cart_count,
+           coalesce(array_to_string(list_sort(list_distinct(list(city) FILTER (WHERE city IS NOT NULL AND city <> '')))
+                                    , ','), '') AS city_infos
+    FROM city_carts GROUP BY ALL
+),
+cat_events AS (
+    SELECT ev.task_id, ev.row_key, ev.en, g.cat_id FROM ev JOIN goods_ok g ON ev.gid = CAST(g.goods_id AS VARCHAR)
+    WHERE regexp_matches(ev.gid, '\S')
+),
+cat_counts AS (
+    SELECT task_id, cat_id, count(*) FILTER (WHERE en = 'e_pv')::BIGINT AS click_count,
+           count(*) FILTER (WHERE en = 'e_ad')::BIGINT AS cart_count,
+           count(*) FILTER (WHERE en = 'e_ord')::BIGINT AS order_count,
+           count(*) FILTER (WHERE en = 'e_pay')::BIGINT AS pay_count
+    FROM cat_events GROUP BY ALL
+)
+"""
+
+
+def _share(n: str, d: str = "d") -> str:
+    return f"CASE WHEN {d} > 0 THEN ((200 * {n} + {d}) // (2 * {d})) / 100.0 END"
+
+
+_DURATION_BOUNDS = [("1s_3s", 0, 3), ("4s_6s", 4, 6), ("7s_9s", 7, 9), ("10s_30s", 10, 30), ("30s_60s", 31, 60),
+                    ("1m_3m", 61, 180), ("3m_10m", 181, 600), ("10m_30m", 601, 1800), ("30m", 1801, None)]
+_STEP_BOUNDS = [("1_3", 1, 3), ("4_6", 4, 6), ("7_9", 7, 9), ("10_30", 10, 30), ("30_60", 31, 60), ("60", 61, None)]
+
+
+def _cond(col: str, lo: int, hi) -> str:
+    return f"{col} >= {lo}" if hi is None else f"{col} BETWEEN {lo} AND {hi}"
+
+
+def _aggr_stat_sql(source: str) -> str:
+    counts = ", ".join(
+        [f"count(*) FILTER (WHERE {_cond('visit_length', lo, hi)}) AS t_{i}" for i, (_, lo, hi) in enumerate(_DURATION_BOUNDS)]
+        + [f"count(*) FILTER (WHERE {_cond('step_length', lo, hi)}) AS s_{i}" for i, (_, lo, hi) in enumerate(_STEP_BOUNDS)])
+    shares = ", ".join(
+        [f"{_share(f't_{i}')} AS time_{label}" for i, (label, _, _) in enumerate(_DURATION_BOUNDS)]
+        + [f"{_share(f's_{i}')} AS step_{label}" for i, (label, _, _) in enumerate(_STEP_BOUNDS)])
+    return TASK_EVENTS_CTE + f""",
+c AS (SELECT count(*) AS d, {counts} FROM {source})
+SELECT (SELECT task_id FROM t) AS task_id, d::BIGINT AS session_count, {shares} FROM c
+"""
+
+
+def _histogram_sql(col: str, bounds) -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT {i} AS o, '{label}' AS bucket, count(*) FILTER (WHERE {_cond(col, lo, hi)})::BIGINT AS sessions FROM sess"
+        for i, (label, lo, hi) in enumerate(bounds))
+    return TASK_EVENTS_CTE + f"SELECT (SELECT task_id FROM t) AS task_id, bucket, sessions FROM ({rows})"
+
+
+TASK_EVENTS_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, row_key, access_time, day, uid, sid, en, b_n, os_n, kw, gid, country, province, city FROM ev
+"""
+SESSION_SUMMARY_SQL = TASK_EVENTS_CTE + "SELECT * FROM sess"
+DURATION_HISTOGRAM_SQL = _histogram_sql("visit_length", _DURATION_BOUNDS)
+DEPTH_HISTOGRAM_SQL = _histogram_sql("step_length", _STEP_BOUNDS)
+SESSION_AGGR_STAT_SQL = _aggr_stat_sql("sess")
+RESESSIONIZED_AGGR_STAT_SQL = _aggr_stat_sql("idle_sess")
+SESSION_AVERAGES_SQL = TASK_EVENTS_CTE + f"""
+, c AS (SELECT count(*) AS d, coalesce(sum(visit_length), 0) AS v, coalesce(sum(step_length), 0) AS s FROM sess)
+SELECT (SELECT task_id FROM t) AS task_id, d::BIGINT AS sessions, {_share('v')} AS avg_visit_length,
+       {_share('s')} AS avg_step_length FROM c
+"""
+DAILY_NEW_USERS_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, day, count(*)::BIGINT AS nu FROM ev WHERE en = 'e_l' GROUP BY ALL
+"""
+PROVINCE_UV_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, province, count(DISTINCT uid)::BIGINT AS uv FROM ev GROUP BY ALL
+"""
+DAILY_BROWSER_UV_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, day, b_n, count(DISTINCT uid)::BIGINT AS uv FROM ev GROUP BY ALL
+"""
+READ_GOODS_SQL = """
+SELECT CAST(goods_id AS BIGINT) AS goods_id, CAST(cat_id AS INTEGER) AS cat_id
+FROM goods WHERE goods_id > 0 AND goods_id < 2147483647
+"""
+CATEGORY_EVENTS_SQL = TASK_EVENTS_CTE + "SELECT * FROM cat_events"
+CATEGORY_COUNTS_SQL = TASK_EVENTS_CTE + "SELECT * FROM cat_counts"
+TOP5_CATEGORY_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, cat_id AS category_id, click_count, cart_count, order_count, pay_count FROM cat_counts
+ORDER BY click_count DESC, cart_count DESC, order_count DESC, pay_count DESC, cat_id LIMIT 5
+"""
+CITY_CART_COUNTS_SQL = TASK_EVENTS_CTE + "SELECT * FROM city_carts"
+PROVINCE_CART_COUNTS_SQL = TASK_EVENTS_CTE + "SELECT * FROM prov_carts"
+AREA_TOP3_PRODUCT_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, province, gid AS product_id, cart_count, city_infos FROM (
+    SELECT *, row_number() OVER (PARTITION BY province ORDER BY cart_count DESC, gid) AS r FROM prov_carts
+) WHERE r <= 3
+"""
+UNMATCHED_GOODS_IDS_SQL = TASK_EVENTS_CTE + """
+SELECT task_id, gid, count(*)::BIGINT AS events FROM ev
+WHERE en IN ('e_ad', 'e_ord', 'e_pay') AND regexp_matches(gid, '\\S')
+  AND gid NOT IN (SELECT CAST(goods_id AS VARCHAR) FROM goods_ok)
+GROUP BY ALL
+"""
