@@ -132,24 +132,28 @@ def extract_params(parsed: DataFrame) -> DataFrame:
     return df.withColumn("reject_reason", reason).drop("_kv", "_bad", "_kw_moves")
 
 
-def classify_lines(lines: DataFrame, value_col: str = "value", observation=None) -> DataFrame:
-    """Both parsing steps: every line with its reason and, if accepted, its fields.
+def observed(df: DataFrame, observation=None) -> DataFrame:
+    """``df`` with an observation of its line and reject counts.
 
-    The result carries an observation of its line and reject counts (an
-    :class:`~pyspark.sql.Observation` or a name for streaming queries).  Besides
-    reporting ETL counts without another pass, the observation keeps filters
-    on ``reject_reason`` above the parsing projections, where each value is
-    computed once per line.
+    An :class:`~pyspark.sql.Observation` or a name (for streaming queries).
+    Besides reporting counts without another pass, the observation keeps
+    filters on ``reject_reason`` above the parsing projections, where each
+    value is computed once per line.
     """
-    classified = extract_params(parse_log_lines(lines, value_col))
     name = observation if observation is not None else f"beacon_lines_{uuid.uuid4().hex}"
-    return classified.observe(
+    return df.observe(
         name,
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
     )
 
 
+def classify_lines(lines: DataFrame, value_col: str = "value", observation=None) -> DataFrame:
+    """Both parsing steps: every line with its reason and, if accepted, its
+    fields, observed as in :func:`observed`."""
+    return observed(extract_params(parse_log_lines(lines, value_col)), observation)
+
+
 def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reject_reason").isNull())
 

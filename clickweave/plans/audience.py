@@ -65,7 +65,7 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     topic records.  Acceptance does not depend on location, so no range join."""
     stored = _events(spark, root).select("access_time", "uid", "en")
     logs = parse.accepted(parse.classify_lines(tables.read_access_log(spark, root)))
-    topic = parse.accepted(parse.classify_lines(tables.read_table(spark, root, "beacon_topic")))
+    topic = parse.accepted(parse.classify_lines(tables.read_topic_table(spark, root)))
     return stored.unionByName(logs.select("access_time", "uid", "en")).unionByName(
         topic.select("access_time", "uid", "en"))
 

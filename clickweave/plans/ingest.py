@@ -36,7 +36,7 @@ def parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_params(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
-    df = parse.parse_log_lines(tables.read_access_log(spark, root))
+    df = parse.observed(parse.parse_log_lines(tables.read_access_log(spark, root)))
     df = parse.extract_params(df.where(F.col("reject_reason").isNull()))
     return df.select("log_day", "value", "params", *parse.PROMOTED, "reject_reason")
 

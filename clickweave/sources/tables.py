@@ -21,12 +21,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing raw lines is the per-row heavy step; a table stored as one large
+    file would otherwise be parsed by a single task.  Large inputs already
+    have more splits than cores and are left alone, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_access_log(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Raw beacon lines ``(log_day, value)``; ``day`` keeps one log folder."""
     df = read_table(spark, root, "access_log")
     if day is not None:
         df = df.where(F.col("log_day") == F.lit(day).cast("date"))
-    return df
+    return spread(df)
+
+
+def read_topic_table(spark: SparkSession, root: str, name: str = "beacon_topic") -> DataFrame:
+    """Stored topic records, spread for parsing."""
+    return spread(read_table(spark, root, name))
 
 
 def read_event_log(spark: SparkSession, root: str) -> DataFrame:
