@@ -44,3 +44,10 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_root(spark)}/clickweave/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its
+    lineage, for an intermediate read by several branches of a plan."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -64,3 +64,16 @@ def read_goods_table(spark: SparkSession, root: str) -> DataFrame:
 
 def read_tasks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "spark_task")
+
+
+def read_goods_jdbc(spark: SparkSession, url: str, table: str = "ecs_goods", properties: dict | None = None,
+                    num_partitions: int = 8, upper_bound: int = 2_147_483_647) -> DataFrame:
+    """The goods lookup from a relational catalog over JDBC.
+
+    Reads ``goods_id, cat_id`` in ``num_partitions`` parallel id ranges; the
+    id-range filter of ``operators.products.read_goods`` is pushed down.
+    """
+    return spark.read.jdbc(
+        url, f"(SELECT goods_id, cat_id FROM {table}) goods", column="goods_id",
+        lowerBound=1, upperBound=upper_bound, numPartitions=num_partitions, properties=properties or {},
+    )
