@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc_day
 from clickweave.operators import geo, parse
-from clickweave.runtime import configure
+from clickweave.runtime import configure, work_dir
 from clickweave.sources import tables
 
 EVENT_COLUMNS = ("access_time", "day", "ip", "en", "uid", "sid", "b_n", "os_n", "kw", "gid",
@@ -41,9 +41,14 @@ def extract_params(spark: SparkSession, root: str) -> DataFrame:
     return df.select("log_day", "value", "params", *parse.PROMOTED, "reject_reason")
 
 
-def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def reject_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Every refused line with its reason, written to a quarantine table
+    partitioned by log folder and returned from it."""
     configure(spark)
-    return parse.rejected(classified_lines(spark, root)).select("log_day", "value", "reject_reason")
+    target = target or f"{work_dir(spark, 'reject_quarantine')}/quarantine"
+    rejects = parse.rejected(classified_lines(spark, root)).select("log_day", "value", "reject_reason")
+    rejects.write.mode("overwrite").partitionBy("log_day").parquet(target)
+    return spark.read.schema(rejects.schema).parquet(target).select("log_day", "value", "reject_reason")
 
 
 def geolocate_events(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,20 @@ def _with_task(df: DataFrame, task: tasks.TaskRange) -> DataFrame:
     return df.select(F.lit(task.task_id).cast("long").alias("task_id"), *df.columns)
 
 
-def _task_job(build):
-    def job(spark: SparkSession, root: str, task_id: int | None = None) -> DataFrame:
+def _task_job(build, tagged: bool = True, result_table: str | None = None):
+    """A job for one task; ``result_table`` jobs replace the task's rows in
+    that table (under ``target``, by default a fresh work folder) and return
+    what the table now holds for the task."""
+    def job(spark: SparkSession, root: str, task_id: int | None = None, target: str | None = None) -> DataFrame:
         configure(spark)
         task = pick_task(spark, root, task_id)
-        return _with_task(build(spark, root, task), task)
+        out = build(spark, root, task)
+        if result_table is None:
+            return _with_task(out, task) if tagged else out
+        path = f"{target or work_dir(spark, result_table)}/{result_table}"
+        task_results.replace_task_result(out, path, task.task_id)
+        table = task_results.read_task_results(spark, path, task_results.result_schema(out))
+        return table.where(F.col("task_id") == F.lit(task.task_id))
 
     job.__doc__ = build.__doc__
     job.__name__ = build.__name__.lstrip("_")
@@ -144,22 +153,22 @@ def _unmatched_goods_ids(spark, root, task):
     return products.unmatched_goods_ids(events_of(spark, root, task), _goods(spark, root))
 
 
-task_events = _task_job(_task_events)
+task_events = _task_job(_task_events, tagged=False)
 session_summary = _task_job(_session_summary)
 duration_histogram = _task_job(_duration_histogram)
 depth_histogram = _task_job(_depth_histogram)
-session_aggr_stat = _task_job(_session_aggr_stat)
+session_aggr_stat = _task_job(_session_aggr_stat, result_table="session_aggr_stat")
 session_averages = _task_job(_session_averages)
 resessionized_aggr_stat = _task_job(_resessionized_aggr_stat)
 daily_new_users = _task_job(_daily_new_users)
 province_uv = _task_job(_province_uv)
 daily_browser_uv = _task_job(_daily_browser_uv)
-category_events = _task_job(_category_events)
+category_events = _task_job(_category_events, tagged=False)
 category_counts = _task_job(_category_counts)
-top5_category = _task_job(_top5_category)
+top5_category = _task_job(_top5_category, result_table="top5_category")
 city_cart_counts = _task_job(_city_cart_counts)
 province_cart_counts = _task_job(_province_cart_counts)
-area_top3_product = _task_job(_area_top3_product)
+area_top3_product = _task_job(_area_top3_product, result_table="area_top3_product")
 unmatched_goods_ids = _task_job(_unmatched_goods_ids)
 
 
@@ -377,7 +386,7 @@ def _histogram_sql(col: str, bounds) -> str:
 
 
 TASK_EVENTS_SQL = TASK_EVENTS_CTE + """
-SELECT task_id, row_key, access_time, day, uid, sid, en, b_n, os_n, kw, gid, country, province, city FROM ev
+SELECT row_key, access_time, day, uid, sid, en, b_n, os_n, kw, gid, country, province, city FROM ev
 """
 SESSION_SUMMARY_SQL = TASK_EVENTS_CTE + "SELECT * FROM sess"
 DURATION_HISTOGRAM_SQL = _histogram_sql("visit_length", _DURATION_BOUNDS)
@@ -402,7 +411,7 @@ READ_GOODS_SQL = """
 SELECT CAST(goods_id AS BIGINT) AS goods_id, CAST(cat_id AS INTEGER) AS cat_id
 FROM goods WHERE goods_id > 0 AND goods_id < 2147483647
 """
-CATEGORY_EVENTS_SQL = TASK_EVENTS_CTE + "SELECT * FROM cat_events"
+CATEGORY_EVENTS_SQL = TASK_EVENTS_CTE + "SELECT row_key, en, cat_id FROM cat_events"
 CATEGORY_COUNTS_SQL = TASK_EVENTS_CTE + "SELECT * FROM cat_counts"
 TOP5_CATEGORY_SQL = TASK_EVENTS_CTE + """
 SELECT task_id, cat_id AS category_id, click_count, cart_count, order_count, pay_count FROM cat_counts

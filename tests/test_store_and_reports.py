@@ -114,3 +114,17 @@ def test_publish_batch_twice_gives_same_fact(spark, small_root, scratch):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     published = spark.read.parquet(f"{small_root}/stats_location_flow.parquet").count()
     assert a.count() >= published
+
+
+def test_dimension_jobs_keep_published_members(spark, small_root):
+    for job, table, key in ((flow_plans.upsert_date_dimension, "dimension_date", ["calendar"]),
+                            (flow_plans.upsert_location_dimension, "dimension_location",
+                             ["country", "province", "city"])):
+        published = spark.read.parquet(f"{small_root}/{table}.parquet")
+        out = job(spark, small_root)
+        cols = published.columns
+        assert published.select(*cols).subtract(out.select(*cols)).count() == 0
+        top = published.agg(F.max("id")).first()[0]
+        new = out.join(published.select(*key), key, "left_anti")
+        assert new.where(F.col("id") <= top).count() == 0
+        assert out.select("id").distinct().count() == out.count() == out.select(*key).distinct().count()
