@@ -121,7 +121,9 @@ def sessionize(events: DataFrame, gap_ms: int = IDLE_GAP_MS, chunk_ms: int = CHU
     already partitioned by.  The result equals the single-window one.
     """
     t = F.col(time)
-    ev = events.withColumn("_chunk", F.floor(t / F.lit(chunk_ms)).cast("long"))
+    # Rows without a user or a time belong to no session.
+    ev = events.where(F.col(user).isNotNull() & t.isNotNull())
+    ev = ev.withColumn("_chunk", F.floor(t / F.lit(chunk_ms)).cast("long"))
     w = Window.partitionBy(user, "_chunk").orderBy(time)
     ev = ev.withColumn("_prev", F.lag(t).over(w))
     ev = ev.withColumn("_new", F.col("_prev").isNull() | ((t - F.col("_prev")) > gap_ms))
