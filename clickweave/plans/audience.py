@@ -53,6 +53,12 @@ def approx_province_uv(spark: SparkSession, root: str) -> DataFrame:
     return audience.approx_province_uv(_events(spark, root))
 
 
+def heavy_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors holding at least 1% of a day's stored events."""
+    configure(spark)
+    return audience.heavy_visitors(_events(spark, root))
+
+
 def sessionize(spark: SparkSession, root: str) -> DataFrame:
     """Sessions rebuilt from each visitor's event times by the idle rule."""
     configure(spark)
@@ -118,6 +124,13 @@ SELECT day, CASE WHEN b_usa IS NOT NULL THEN agent_platform ELSE pl END AS platf
 FROM ev GROUP BY ALL
 """
 
+HEAVY_VISITORS_SQL = "WITH " + EVENT_DAYS_CTE + """,
+v AS (SELECT day, uid, count(*) AS events FROM ev GROUP BY ALL),
+d AS (SELECT day, count(*) AS n FROM ev GROUP BY ALL)
+SELECT v.day, v.uid, v.events::BIGINT AS events, v.events / d.n AS share
+FROM v JOIN d USING (day) WHERE v.events / d.n >= 0.01
+"""
+
 SESSIONIZE_SQL = "WITH " + EVENT_DAYS_CTE + """,
 f AS (
     SELECT row_key, uid, t,
