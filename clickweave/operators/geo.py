@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.ip import ipv4_to_long
+from clickweave.runtime import materialize
 
 UNKNOWN = "unknown"
 RULE_FIELDS = 15
@@ -150,8 +151,10 @@ def build_range_index(rules: DataFrame, validate: bool = True) -> RangeIndex:
 
     Exact repeats of a line say the same thing and are kept once; ranges
     that still overlap, or are inverted, make the lookup ambiguous and fail.
+    The de-duplicated rules are checkpointed once, since sizing, validation
+    and the join each read them.
     """
-    rules = rules.distinct()
+    rules = materialize(rules.distinct())
     plan = plan_buckets(rules)
     if validate:
         assert_usable(rules, plan)

@@ -97,17 +97,11 @@ def extract_params(parsed: DataFrame) -> DataFrame:
     parsed.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     pending = F.col("reject_reason").isNull()
     df = parsed.withColumn("_kv", F.when(pending, _query_items(F.col("request"))))
+    df = df.withColumn("_dec", F.transform(
+        "_kv", lambda kv: F.struct(F.try_url_decode(kv[0]).alias("k"), F.try_url_decode(kv[1]).alias("v"))))
     df = df.withColumn(
-        "_bad",
-        F.coalesce(F.exists("_kv", lambda kv: F.try_url_decode(kv[0]).isNull()
-                            | F.try_url_decode(kv[1]).isNull()), F.lit(False)),
-    )
-    df = df.withColumn(
-        "params",
-        F.when(~F.col("_bad"), F.map_from_entries(F.transform(
-            "_kv", lambda kv: F.struct(F.coalesce(F.try_url_decode(kv[0]), F.lit("")),
-                                       F.try_url_decode(kv[1]))))),
-    )
+        "_bad", F.coalesce(F.exists("_dec", lambda x: x["k"].isNull() | x["v"].isNull()), F.lit(False)))
+    df = df.withColumn("params", F.when(~F.col("_bad"), F.map_from_entries("_dec")))
     p = F.col("params")
 
     def get(key: str) -> Column:
@@ -129,7 +123,7 @@ def extract_params(parsed: DataFrame) -> DataFrame:
         F.when(F.col("en").isNull(), F.lit("no_en")),
         F.when(F.col("uid").isNull(), F.lit("no_uid")),
     )
-    return df.withColumn("reject_reason", reason).drop("_kv", "_bad", "_kw_moves")
+    return df.withColumn("reject_reason", reason).drop("_kv", "_dec", "_bad", "_kw_moves")
 
 
 def observed(df: DataFrame, observation=None) -> DataFrame:
