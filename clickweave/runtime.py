@@ -27,14 +27,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, from the session settings.
+
+    ``spark.checkpoint.dir`` first, then a checkpoint folder already set on
+    the context, and last a folder under the session's warehouse directory,
+    the storage the session itself is configured to write managed tables to.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_clickweave_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
