@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from clickweave.functions.time import utc_day
+from clickweave.runtime import materialize
 
 STORE_KEY = ("access_time", "uid", "en")
 # Among rows sharing the key the greatest by these columns wins (strings by
@@ -61,15 +62,21 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def load_events(spark: SparkSession, events: DataFrame, path: str) -> list:
     """Merge ``events`` into the store at ``path``; returns the touched days.
 
-    The merged rows are checkpointed into the shared checkpoint folder before
-    the touched partitions are overwritten, since they are read from them.
+    When the store exists, the merged rows are checkpointed into the shared
+    checkpoint folder before the touched partitions are overwritten, since
+    they are read from them.
     """
     new = store_rows(events)
     days = [r[0] for r in new.select("day").distinct().collect()]
     if not days:
         return []
-    stored = read_store(spark, path).where(F.col("day").isin(days))
-    merged = merge_events(new.unionByName(stored)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if _exists(spark, path):
+        stored = read_store(spark, path).where(F.col("day").isin(days))
+        merged = materialize(merge_events(new.unionByName(stored)))
+    else:
+        merged = merge_events(new)
+    # Rebalancing on the day lets adaptive execution write few files for a
+    # small day and still split a large day over many tasks.
+    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return sorted(days)
