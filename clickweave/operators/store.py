@@ -80,3 +80,17 @@ def load_events(spark: SparkSession, events: DataFrame, path: str) -> list:
     (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
     return sorted(days)
+
+
+def scan_events(spark: SparkSession, path: str, start_ms: int, end_ms: int) -> DataFrame:
+    """Stored events with ``start_ms <= access_time < end_ms``.
+
+    The bounds become a filter on the ``day`` partition column, so only the
+    days of the window are listed and read, and a time filter that Parquet
+    applies to its row groups.
+    """
+    df = read_store(spark, path)
+    if start_ms < end_ms:
+        df = df.where(F.col("day").between(utc_day(F.lit(start_ms)), utc_day(F.lit(end_ms - 1))))
+    at = F.col("access_time")
+    return df.where((at >= F.lit(start_ms)) & (at < F.lit(end_ms)))

@@ -128,3 +128,13 @@ def test_dimension_jobs_keep_published_members(spark, small_root):
         new = out.join(published.select(*key), key, "left_anti")
         assert new.where(F.col("id") <= top).count() == 0
         assert out.select("id").distinct().count() == out.count() == out.select(*key).distinct().count()
+
+
+def test_store_scan_prunes_days(spark, scratch):
+    rows = [(86_400_000 * d + 5, "u", "e_pv", None, None, None, None, None, "1.1.1.1", "C", "P", "X") for d in range(5)]
+    path = f"{scratch}/store"
+    store.load_events(spark, spark.createDataFrame(rows, EV), path)
+    got = store.scan_events(spark, path, 86_400_000, 3 * 86_400_000 + 5)
+    assert sorted(r["access_time"] for r in got.collect()) == [86_400_005, 2 * 86_400_000 + 5]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
