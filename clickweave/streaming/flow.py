@@ -37,10 +37,22 @@ FLOW_SCHEMA = StructType(
 
 
 def start_location_flow(spark: SparkSession, records: DataFrame, index: geo.RangeIndex, base: str,
-                        on_refresh=None, trigger: str = runner.FLOW_TRIGGER):
+                        on_refresh=None, trigger: str = runner.FLOW_TRIGGER, state_days: int | None = None):
     """Start the traffic query; ``on_refresh(flow_rows, batch_id)`` receives
-    the refreshed rows of the touched days after each batch."""
-    grain = flow.session_grain(accepted_stream_events(records, index))
+    the refreshed rows of the touched days after each batch.
+
+    State is kept without expiry by default.  With ``state_days`` the event
+    time gets a watermark of that many days and the day becomes a one-day
+    event-time window in the grouping key, so state of older days is evicted
+    and events arriving later than that are dropped.
+    """
+    events = accepted_stream_events(records, index)
+    if state_days is None:
+        grain = flow.session_grain(events)
+    else:
+        events = events.withColumn("_event_ts", F.timestamp_millis("access_time")).withWatermark(
+            "_event_ts", f"{int(state_days)} days")
+        grain = flow.session_grain(events, F.window("_event_ts", "1 day").alias("_day_window")).drop("_day_window")
     grain_path, flow_path = f"{base}/grain", f"{base}/flow"
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -137,3 +137,18 @@ def test_word_splitting(spark):
     df = spark.createDataFrame(pd.DataFrame({"text": ["a b a", "a", " x  y ", "t\tu", "   ", None]}))
     got = {r["word"]: r["count"] for r in words.batch_word_counts(df).collect()}
     assert got == {"a": 3, "b": 1, "": 2, "x": 1, "y": 1, "t\tu": 1}
+
+
+def test_bounded_state_matches_while_within_the_watermark(spark, small_root, scratch):
+    from clickweave.plans.ingest import range_index
+    from clickweave.streaming import runner, sources
+    root, deliver, topic = warehouse(small_root, scratch)
+    for i in range(PIECES):
+        deliver(i)
+    base = f"{scratch}/bounded"
+    q = stream_flow.start_location_flow(spark, sources.topic_stream(spark, root), range_index(spark, root), base,
+                                        state_days=60)
+    runner.drain(q)
+    got = stream_flow.read_or_empty(spark, f"{base}/flow", stream_flow.FLOW_SCHEMA)
+    expected = flow.location_flow(stream_etl.stream_events(spark, root))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
