@@ -1,4 +1,8 @@
-"""Address-range file parsing, validation and the range join."""
+"""Address-range file parsing, validation and the range join.
+
+The rule lines are made up for these tests, some deliberately overlapping,
+inverted or malformed.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Beacon line parsing and parameter extraction on lines built here."""
+"""Beacon line parsing and parameter extraction on lines built here.
+
+All lines below are made up for these tests; many are deliberately
+malformed (bad times, addresses and escapes).
+"""
 
 from __future__ import annotations
 
