@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc_day
@@ -78,36 +78,33 @@ def audit_counts(classified: DataFrame) -> DataFrame:
 def etl_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per log folder: lines read, refused, accepted, and distinct event keys.
 
+    One pass over the parsed lines: a single aggregate counts lines and
+    rejects and the distinct (access_time, uid, en) keys of accepted lines.
     Geolocation does not change counts, so the audit skips the range join.
     """
     configure(spark)
-    classified = classified_lines(spark, root)
-    counts = audit_counts(classified)
-    distinct = (
-        parse.accepted(classified)
-        .select("log_day", "access_time", "uid", "en")
-        .distinct()
-        .groupBy("log_day")
-        .agg(F.count(F.lit(1)).alias("distinct_events"))
-    )
-    return (
-        counts.join(distinct, "log_day", "left")
-        .select("log_day", "input_lines", "rejected", "output_rows",
-                F.coalesce("distinct_events", F.lit(0)).cast("long").alias("distinct_events"))
-    )
+    ok = F.col("reject_reason").isNull()
+    key = F.when(ok, F.struct("access_time", "uid", "en"))
+    return classified_lines(spark, root).groupBy("log_day").agg(
+        F.count(F.lit(1)).alias("input_lines"),
+        F.count_if(~ok).alias("rejected"),
+        F.count_distinct(key).alias("distinct_events"),
+    ).select("log_day", "input_lines", "rejected",
+             (F.col("input_lines") - F.col("rejected")).alias("output_rows"), "distinct_events")
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Refused lines per folder and reason, with their share of the folder."""
+    """Refused lines per folder and reason, with their share of the folder.
+
+    Lines are counted per (folder, reason) in one pass, accepted lines under
+    a null reason; folder totals are a window sum over those few rows.
+    """
     configure(spark)
-    classified = classified_lines(spark, root)
-    totals = classified.groupBy("log_day").agg(F.count(F.lit(1)).alias("_all"))
-    by_reason = parse.rejected(classified).groupBy("log_day", "reject_reason").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    return by_reason.join(totals, "log_day").select(
-        "log_day", "reject_reason", "lines", (F.col("lines") / F.col("_all")).alias("share")
-    )
+    per_reason = classified_lines(spark, root).groupBy("log_day", "reject_reason").agg(
+        F.count(F.lit(1)).alias("lines"))
+    total = F.sum("lines").over(Window.partitionBy("log_day"))
+    return per_reason.withColumn("share", F.col("lines") / total).where(
+        F.col("reject_reason").isNotNull()).select("log_day", "reject_reason", "lines", "share")
 
 
 def late_line_summary(spark: SparkSession, root: str) -> DataFrame:
