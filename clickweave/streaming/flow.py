@@ -173,3 +173,27 @@ def stream_daily_uv(spark: SparkSession, root: str, base: str | None = None) ->
          .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=runner.FLOW_TRIGGER).start())
     runner.drain(q)
     return read_or_empty(spark, f"{base}/daily_uv", uv_schema)
+
+
+def stream_geo_miss_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Per event day, accepted topic events and those no address range
+    matched, kept current per micro-batch (update mode; each batch replaces
+    the rows of the days it changed)."""
+    configure(spark)
+    base = base or work_dir(spark, "stream_geo_miss_summary")
+    ev = accepted_stream_events(sources.topic_stream(spark, root), range_index(spark, root))
+    counts = ev.groupBy("day").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("country") == geo.UNKNOWN).alias("unmatched"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch, f"{base}/geo_miss", ["day"])
+
+    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=runner.FLOW_TRIGGER).start())
+    runner.drain(q)
+    schema = StructType([StructField("day", DateType()), StructField("events", LongType()),
+                         StructField("unmatched", LongType())])
+    out = read_or_empty(spark, f"{base}/geo_miss", schema)
+    return out.withColumn("unmatched_share", F.col("unmatched") / F.col("events"))

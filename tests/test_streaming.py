@@ -152,3 +152,13 @@ def test_bounded_state_matches_while_within_the_watermark(spark, small_root, scr
     got = stream_flow.read_or_empty(spark, f"{base}/flow", stream_flow.FLOW_SCHEMA)
     expected = flow.location_flow(stream_etl.stream_events(spark, root))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_stream_geo_miss_equals_batch(spark, small_root, scratch):
+    root, deliver, topic = warehouse(small_root, scratch)
+    got = run_in_pieces(stream_flow.stream_geo_miss_summary, spark, root, deliver, f"{scratch}/geo")
+    ev = stream_etl.stream_events(spark, root)
+    exp = ev.groupBy("day").agg(F.count(F.lit(1)).alias("events"),
+                                F.count_if(F.col("country") == "unknown").alias("unmatched"))
+    exp = exp.withColumn("unmatched_share", F.col("unmatched") / F.col("events"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
