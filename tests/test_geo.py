@@ -75,3 +75,19 @@ def test_empty_fields_stay_empty(spark):
     rules = geo.parse_ip_rules(spark.createDataFrame([(rule_line(1, 10, "A", "", "City "),)], "value string"))
     r = rules.first()
     assert (r["province"], r["city"]) == ("", "City ")
+
+
+def test_shuffle_join_beyond_the_broadcast_bound(spark, small_root, monkeypatch):
+    lines = spark.read.parquet(f"{small_root}/ip_rules.parquet")
+    events = spark.read.parquet(f"{small_root}/event_log.parquet").select("ip")
+    rules = geo.parse_ip_rules(lines)
+    broadcast = geo.build_range_index(rules)
+    assert broadcast.broadcast
+    monkeypatch.setattr(geo, "BROADCAST_MAX_ROWS", 0)
+    shuffled = geo.build_range_index(rules)
+    assert not shuffled.broadcast
+    a = geo.geolocate(events, broadcast)
+    b = geo.geolocate(events, shuffled)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    plan = b._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
