@@ -29,12 +29,14 @@ def accepted_events(classified: DataFrame, index: geo.RangeIndex) -> DataFrame:
 
 
 def parse_log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every log line split into address, server time and request, with its structural reason."""
     configure(spark)
     df = parse.parse_log_lines(tables.read_access_log(spark, root))
     return df.select("log_day", "value", "ip", "access_time", "request", "reject_reason")
 
 
 def extract_params(spark: SparkSession, root: str) -> DataFrame:
+    """Structurally valid lines with their decoded parameters and promoted fields."""
     configure(spark)
     df = parse.observed(parse.parse_log_lines(tables.read_access_log(spark, root)))
     df = parse.extract_params(df.where(F.col("reject_reason").isNull()))
@@ -52,17 +54,20 @@ def reject_quarantine(spark: SparkSession, root: str, target: str | None = None)
 
 
 def geolocate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted lines as typed events with country, province and city."""
     configure(spark)
     events = accepted_events(classified_lines(spark, root), range_index(spark, root))
     return events.select("log_day", *EVENT_COLUMNS)
 
 
 def parse_ip_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The address-range file as typed ranges."""
     configure(spark)
     return geo.parse_ip_rules(tables.read_ip_rule_lines(spark, root))
 
 
 def validate_ip_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping pairs and inverted ranges of the address-range file."""
     configure(spark)
     return geo.rule_conflicts(geo.parse_ip_rules(tables.read_ip_rule_lines(spark, root)))
 

@@ -19,6 +19,7 @@ def task_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_window(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's window in epoch milliseconds, or why it cannot be used."""
     configure(spark)
     return task_windows(spark, root)
 
