@@ -33,7 +33,7 @@ from clickweave.sources.tables import read_table
 LENGTH = 400
 GRAM = 64
 #: Bytes of text handled at once within a task.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_500_000
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                               0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
