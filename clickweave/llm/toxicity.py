@@ -106,6 +106,15 @@ class Subsequences:
         return weights.astype(np.float32)
 
 
+    def likeness(self, words: list[str], marks: list[str]) -> np.ndarray:
+        """Kernel values of words by rows and marks by columns."""
+        columns = []
+        for at in range(0, len(marks), 30):  # a weight for each subsequence and mark: few marks at a time
+            own = np.stack([self.spread([m], np.ones(1)) for m in marks[at:at + 30]], axis=1)
+            columns.append(np.concatenate([self.score(words[i:i + 500], own) for i in range(0, len(words), 500)]))
+        return np.concatenate(columns, axis=1).astype(float)
+
+
 @dataclass
 class Classifier:
     letters: str
@@ -201,8 +210,7 @@ def train_words(letters: str, bad: list[str], clean: list[str]) -> np.ndarray:
     for _ in range(ROUNDS):
         marks = draw.sample(bad, min(2 * LANDMARKS // 3, len(bad))) + some[-LANDMARKS // 3:]
         words, sides = rows + some, np.array([1.0] * len(rows) + [-1.0] * len(some))
-        own = np.stack([kernel.spread([m], np.ones(1)) for m in marks], axis=1)
-        near, among = (np.concatenate([kernel.score(x[i:i + 500], own) for i in range(0, len(x), 500)]).astype(float) for x in (words, marks))
+        near, among = kernel.likeness(words, marks), kernel.likeness(marks, marks)
         values, vectors = np.linalg.eigh((among + among.T) / 2)
         root = vectors / np.sqrt(np.maximum(values, 1e-4))
         found = squared_hinge(np.column_stack([near @ root, np.ones(len(words))]), sides)
