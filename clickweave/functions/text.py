@@ -27,4 +27,4 @@ def split_dropping_trailing_empty(col: Column, sep: str) -> Column:
     ``a|b||`` gives ``[a, b]`` while inner empty pieces are kept.
     """
     quoted = "\\" + sep
-    return F.split(F.regexp_replace(col, quoted + "+$", ""), quoted)
+    return F.split(F.regexp_replace(col, quoted + r"+\z", ""), quoted)

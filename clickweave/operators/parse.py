@@ -79,6 +79,12 @@ def _query_items(request: Column) -> Column:
     return F.filter(items, lambda kv: F.size(kv) == 2)
 
 
+def _decoded(item: Column) -> Column:
+    """The URL-decoded item; null when a '%' is not followed by two hex digits
+    (the decoder itself would read ``%+c`` as a number)."""
+    return F.when(~item.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(item))
+
+
 def extract_params(parsed: DataFrame) -> DataFrame:
     """Decode the query string of lines without a reject reason.
 
@@ -98,7 +104,7 @@ def extract_params(parsed: DataFrame) -> DataFrame:
     pending = F.col("reject_reason").isNull()
     df = parsed.withColumn("_kv", F.when(pending, _query_items(F.col("request"))))
     df = df.withColumn("_dec", F.transform(
-        "_kv", lambda kv: F.struct(F.try_url_decode(kv[0]).alias("k"), F.try_url_decode(kv[1]).alias("v"))))
+        "_kv", lambda kv: F.struct(_decoded(kv[0]).alias("k"), _decoded(kv[1]).alias("v"))))
     df = df.withColumn(
         "_bad", F.coalesce(F.exists("_dec", lambda x: x["k"].isNull() | x["v"].isNull()), F.lit(False)))
     df = df.withColumn("params", F.when(~F.col("_bad"), F.map_from_entries("_dec")))

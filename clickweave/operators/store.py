@@ -8,6 +8,7 @@ order, and reruns, give the same store.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -66,7 +67,14 @@ def load_events(spark: SparkSession, events: DataFrame, path: str) -> list:
     checkpoint folder before the touched partitions are overwritten, since
     they are read from them.
     """
-    new = store_rows(events)
+    new = store_rows(events).persist(StorageLevel.MEMORY_AND_DISK)  # read for its days, then merged
+    try:
+        return _merge_into(spark, new, path)
+    finally:
+        new.unpersist()
+
+
+def _merge_into(spark: SparkSession, new: DataFrame, path: str) -> list:
     days = [r[0] for r in new.select("day").distinct().collect()]
     if not days:
         return []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc_day, utc_text_to_millis
 
-TASK_PARAM_SCHEMA = "startDate string, endDate string"
+TASK_PARAM_SCHEMA = "startDate: string, endDate: string"
 
 # The typed analysis columns of a task's events.
 ANALYSIS_COLUMNS = ("row_key", "access_time", "day", "uid", "sid", "en", "b_n", "os_n", "kw", "gid",
@@ -22,7 +22,10 @@ def task_window(tasks: DataFrame) -> DataFrame:
     The parameter must be a JSON object whose ``startDate`` and ``endDate`` are
     ``yyyy-MM-dd HH:mm:ss`` texts, read as UTC; the window is half open.
     """
-    p = F.from_json(F.col("task_param"), TASK_PARAM_SCHEMA)
+    # Read as the only item of an array: anything beside one object spoils it.
+    items = F.from_json(F.concat(F.lit("["), "task_param", F.lit("]")), f"array<struct<{TASK_PARAM_SCHEMA}>>",
+                        {"allowSingleQuotes": "false"})
+    p = F.when((F.size(items) == 1) & F.col("task_param").rlike(r"\A\s*\{[\s\S]*\}\s*\z"), F.get(items, 0))
     df = tasks.select(
         "task_id",
         utc_text_to_millis(p["startDate"]).alias("_start"),

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from clickweave.operators import dimensions, flow, geo
 from clickweave.plans.ingest import range_index
 from clickweave.runtime import configure, work_dir
-from clickweave.sinks.partitions import overwrite_partitions, read_or_empty, upsert_partitions
+from clickweave.sinks.partitions import overwrite_partitions, path_exists, read_or_empty, upsert_partitions
 from clickweave.sources import tables
 from clickweave.streaming import runner, sources
 from clickweave.streaming.etl import accepted_stream_events
@@ -88,6 +88,10 @@ class StarPublisher:
         self.fact_path = f"{base}/stats_location_flow"
 
     def seed(self, dim_date: DataFrame, dim_location: DataFrame, fact: DataFrame) -> None:
+        """Start from tables published earlier.  A restarted stream goes on from
+        its own: the fact is written last, so where it is complete all are."""
+        if path_exists(self.spark, f"{self.fact_path}/_SUCCESS"):
+            return
         dim_date.write.mode("overwrite").parquet(self.dd_path)
         dim_location.write.mode("overwrite").parquet(self.dl_path)
         fact.write.mode("overwrite").partitionBy("created").parquet(self.fact_path)

@@ -21,7 +21,7 @@ DOCUMENT_SCHEMA = StructType([
 def words(text: Column) -> Column:
     """Words split on the single space: inner empty words are kept as '',
     trailing empty words dropped; tabs and newlines do not separate."""
-    body = F.regexp_replace(text, " +$", "")
+    body = F.regexp_replace(text, r" +\z", "")
     return F.when(body != "", F.split(body, " "))
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from clickweave.operators import parse
+from clickweave.operators import parse, tasks
 
 DAY = dt.date(2025, 11, 2)
 Q = "/log.gif?en=e_pv&uid=u1"
@@ -112,3 +112,20 @@ def test_each_line_gets_one_reason(spark):
     c = parse.classify_lines(df)
     assert parse.accepted(c).count() + parse.rejected(c).count() == len(values)
     assert c.where(F.col("reject_reason").isNotNull() & F.col("reject_reason").isin(*parse.REJECT_REASONS)).count() == 3
+
+
+def test_escapes_need_two_hex_digits(spark):
+    rows = classify(spark, [f"1.2.3.4|1.0|s:80|{Q}&kw=100%+cotton", f"1.2.3.4|1.0|s:80|{Q}&kw=100%25+cotton"])
+    assert sorted((r["reject_reason"] or "", r["kw"] or "") for r in rows.values()) == [("", "100% cotton"), ("bad_escape", "")]
+
+
+def test_times_beyond_the_date_range_are_refused(spark):
+    rows = classify(spark, [f"1.2.3.4|1539825800145000|s:80|{Q}", f"1.2.3.4|253402300799.999|s:80|{Q}"])
+    assert sorted(r["reject_reason"] or "" for r in rows.values()) == ["", "bad_time"]
+
+
+def test_task_parameters_must_be_one_json_object(spark):
+    good = '{"startDate": "2025-10-01 00:00:00", "endDate": "2025-10-02 00:00:00"}'
+    params = [good, f" {good}\n", good + " x", good + good, f"{good},{good}", good.replace('"', "'"), "[]", "x", None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(params)], "task_id long, task_param string")
+    assert [r.task_id for r in tasks.task_window(df).where("valid").orderBy("task_id").collect()] == [0, 1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +139,22 @@ def test_store_scan_prunes_days(spark, scratch):
     assert sorted(r["access_time"] for r in got.collect()) == [86_400_005, 2 * 86_400_000 + 5]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_second_day_rewrites_only_the_days_it_touches(spark, small_root, scratch):
+    days = sorted(r[0] for r in spark.read.parquet(f"{small_root}/access_log.parquet").select("log_day").distinct().collect())
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(f"{scratch}/ws/event_store") for f in names if f.startswith("part-")}
+    with pytest.raises(FileNotFoundError):
+        etl.daily_log_etl(spark, small_root, day="1999-01-01", workspace=f"{scratch}/ws")
+    assert not files()
+    etl.daily_log_etl(spark, small_root, day=str(days[0]), workspace=f"{scratch}/ws")
+    before = files()
+    etl.daily_log_etl(spark, small_root, day=str(days[-1]), workspace=f"{scratch}/ws")
+    assert len(before & files()) > len(before) / 2
+
+
+def test_batch_publishing_goes_on_from_its_target(spark, small_root, scratch):
+    first = sorted(map(tuple, flow_plans.publish_location_flow_batch(spark, small_root, f"{scratch}/star").collect()))
+    ids = spark.read.parquet(f"{scratch}/star/dimension_location").collect()
+    assert sorted(map(tuple, flow_plans.publish_location_flow_batch(spark, small_root, f"{scratch}/star").collect())) == first
+    assert sorted(spark.read.parquet(f"{scratch}/star/dimension_location").collect()) == sorted(ids)

@@ -121,7 +121,10 @@ def test_publish_stream_restarts_give_one_result(spark, small_root, scratch):
     root, deliver, topic = warehouse(small_root, scratch)
     pieces = run_in_pieces(stream_flow.publish_flow_stream, spark, root, deliver, f"{scratch}/pub")
     whole = stream_flow.publish_flow_stream(spark, root, base=f"{scratch}/pub_once")
-    assert sorted(map(tuple, pieces.collect())) == sorted(map(tuple, whole.collect()))
+    once = sorted(map(tuple, whole.collect()))
+    assert sorted(map(tuple, pieces.collect())) == once
+    # One more start with nothing new to read leaves everything as it was.
+    assert sorted(map(tuple, stream_flow.publish_flow_stream(spark, root, base=f"{scratch}/pub").collect())) == once
 
 
 def test_word_counts_add_up(spark, small_root, scratch):
@@ -134,9 +137,9 @@ def test_word_counts_add_up(spark, small_root, scratch):
 
 def test_word_splitting(spark):
     # Made-up texts covering inner, leading and trailing spaces and tabs.
-    df = spark.createDataFrame(pd.DataFrame({"text": ["a b a", "a", " x  y ", "t\tu", "   ", None]}))
+    df = spark.createDataFrame(pd.DataFrame({"text": ["a b a", "a", " x  y ", "t\tu", "   ", None, "p q \n"]}))
     got = {r["word"]: r["count"] for r in words.batch_word_counts(df).collect()}
-    assert got == {"a": 3, "b": 1, "": 2, "x": 1, "y": 1, "t\tu": 1}
+    assert got == {"a": 3, "b": 1, "": 2, "x": 1, "y": 1, "t\tu": 1, "p": 1, "q": 1, "\n": 1}
 
 
 def test_bounded_state_matches_while_within_the_watermark(spark, small_root, scratch):
