@@ -39,25 +39,33 @@ def _new_ids(existing: DataFrame, new_members: DataFrame, order_by: list[str]) -
     return new_members.withColumn("id", F.lit(top) + F.row_number().over(w))
 
 
+def new_dates(dim: DataFrame, days: DataFrame) -> DataFrame:
+    """Days missing from the dimension, with new ids."""
+    new = days.join(dim.select("calendar"), "calendar", "left_anti")
+    return _new_ids(dim, new, ["calendar"]).select(*DATE_COLUMNS)
+
+
 def upsert_date_dimension(dim: DataFrame, days: DataFrame) -> DataFrame:
     """Existing members unchanged, ids included; missing days added with new
     ids.  Applying it again to its own result changes nothing."""
-    new = days.join(dim.select("calendar"), "calendar", "left_anti")
-    added = _new_ids(dim, new, ["calendar"])
-    return dim.select(*DATE_COLUMNS).unionByName(added.select(*DATE_COLUMNS))
+    return dim.select(*DATE_COLUMNS).unionByName(new_dates(dim, days))
 
 
 def location_members(flow: DataFrame) -> DataFrame:
     return flow.select(*LOCATION_KEY).distinct()
 
 
-def upsert_location_dimension(dim: DataFrame, members: DataFrame) -> DataFrame:
-    """Existing members unchanged, ids included; new (country, province,
-    city) members, compared exactly, added with new ids."""
+def new_locations(dim: DataFrame, members: DataFrame) -> DataFrame:
+    """(country, province, city) members missing from the dimension, compared
+    exactly, with new ids."""
     cond = [members[c].eqNullSafe(dim[c]) for c in LOCATION_KEY]
     new = members.join(dim.select(*LOCATION_KEY), cond, "left_anti")
-    added = _new_ids(dim, new, list(LOCATION_KEY))
-    return dim.select("id", *LOCATION_KEY).unionByName(added.select("id", *LOCATION_KEY))
+    return _new_ids(dim, new, list(LOCATION_KEY)).select("id", *LOCATION_KEY)
+
+
+def upsert_location_dimension(dim: DataFrame, members: DataFrame) -> DataFrame:
+    """Existing members unchanged, ids included; new members added with new ids."""
+    return dim.select("id", *LOCATION_KEY).unionByName(new_locations(dim, members))
 
 
 def flow_fact(flow: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc_day
@@ -19,15 +19,13 @@ def first_visits(history: DataFrame) -> DataFrame:
 def launch_vs_first_visit(history: DataFrame) -> DataFrame:
     """Per day: launch events against visitors first seen that day.
 
-    Rows equal in (access_time, uid, en) count once.
+    Rows equal in (access_time, uid, en) count once.  The history is read
+    once: it shrinks to a row per visitor and day, of which the visitor's
+    earliest is the first visit.  Days with neither are left out.
     """
-    once = history.select("access_time", "uid", "en").distinct()
-    launches = once.where(F.col("en") == "e_l").groupBy(utc_day(F.col("access_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("launches"))
-    firsts = first_visits(once).groupBy(F.col("first_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("first_visits"))
-    return launches.join(firsts, "day", "full").select(
-        "day",
-        F.coalesce("launches", F.lit(0)).cast("long").alias("launches"),
-        F.coalesce("first_visits", F.lit(0)).cast("long").alias("first_visits"),
-    )
+    visits = history.groupBy("uid", utc_day(F.col("access_time")).alias("day")).agg(
+        F.count_distinct(F.when(F.col("en") == "e_l", F.col("access_time"))).alias("launches"))
+    first_day = F.min("day").over(Window.partitionBy("uid"))
+    days = visits.withColumn("first", F.col("day") == first_day).groupBy("day").agg(
+        F.sum("launches").cast("long").alias("launches"), F.count_if("first").alias("first_visits"))
+    return days.where((F.col("launches") > 0) | (F.col("first_visits") > 0))

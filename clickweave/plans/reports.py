@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from clickweave.operators import audience, products, sessions, tasks
+from clickweave.operators import audience, products, sessions, store, tasks
 from clickweave.runtime import configure, work_dir
 from clickweave.sinks import task_results
 from clickweave.sources import tables
@@ -35,8 +35,13 @@ def pick_task(spark: SparkSession, root: str, task_id: int | None) -> tasks.Task
     return tasks.resolve_task(windows, task_id)
 
 
-def events_of(spark: SparkSession, root: str, task: tasks.TaskRange) -> DataFrame:
-    return tasks.task_events(tables.read_event_log(spark, root), task)
+def events_of(spark: SparkSession, root: str, task: tasks.TaskRange, store_path: str | None = None) -> DataFrame:
+    """The task's events from ``event_log``, or from the event store at
+    ``store_path``, where only the days of the task are read."""
+    if store_path is None:
+        return tasks.task_events(tables.read_event_log(spark, root), task)
+    events = store.scan_events(spark, store_path, task.start_ms, task.end_ms)
+    return events.withColumn("row_key", F.concat_ws("_", *store.STORE_KEY)).select(*tasks.ANALYSIS_COLUMNS)
 
 
 def _with_task(df: DataFrame, task: tasks.TaskRange) -> DataFrame:
@@ -190,9 +195,10 @@ RUN_SCHEMA = StructType([
 ])
 
 
-def report_frames(spark: SparkSession, root: str, task: tasks.TaskRange) -> tuple[dict[str, DataFrame], DataFrame]:
+def report_frames(spark: SparkSession, root: str, task: tasks.TaskRange,
+                  store_path: str | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Every report of one task over one persisted scan of its events."""
-    ev = events_of(spark, root, task).persist(StorageLevel.MEMORY_AND_DISK)
+    ev = events_of(spark, root, task, store_path).persist(StorageLevel.MEMORY_AND_DISK)
     sess = sessions.session_summary(ev)
     cat = products.category_counts(products.category_events(ev, _goods(spark, root)))
     top3 = products.area_top_products(products.province_cart_counts(products.city_cart_counts(ev)))
@@ -207,9 +213,10 @@ def report_frames(spark: SparkSession, root: str, task: tasks.TaskRange) -> tupl
     }, ev
 
 
-def write_task_reports(spark: SparkSession, root: str, task: tasks.TaskRange, target: str) -> list[tuple]:
+def write_task_reports(spark: SparkSession, root: str, task: tasks.TaskRange, target: str,
+                       store_path: str | None = None) -> list[tuple]:
     """Replace the task's rows in every result table under ``target``."""
-    frames, ev = report_frames(spark, root, task)
+    frames, ev = report_frames(spark, root, task, store_path)
     out = []
     try:
         for name, df in frames.items():
@@ -222,21 +229,25 @@ def write_task_reports(spark: SparkSession, root: str, task: tasks.TaskRange, ta
 
 
 def run_task_reports(spark: SparkSession, root: str, task_id: int | None = None,
-                     target: str | None = None) -> DataFrame:
+                     target: str | None = None, store_path: str | None = None) -> DataFrame:
     """Run every report of one task and write its result tables.
 
-    A task with an unusable parameter fails before anything is written.
+    The events come from ``event_log``, or from the event store at
+    ``store_path`` that the daily ETL fills.  A task with an unusable parameter
+    fails before anything is written.
     Returns ``task_id, table_name, rows_written`` for the three result tables.
     """
     configure(spark)
     task = pick_task(spark, root, task_id)
     target = target or work_dir(spark, "task_reports")
-    return spark.createDataFrame(write_task_reports(spark, root, task, target), RUN_SCHEMA)
+    return spark.createDataFrame(write_task_reports(spark, root, task, target, store_path), RUN_SCHEMA)
 
 
-def run_all_task_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def run_all_task_reports(spark: SparkSession, root: str, target: str | None = None,
+                         store_path: str | None = None) -> DataFrame:
     """Run the reports of every usable task; list unusable tasks as
-    ``invalid_task`` rows with nothing written."""
+    ``invalid_task`` rows with nothing written.  Events come from ``event_log``
+    or from the event store at ``store_path``."""
     configure(spark)
     target = target or work_dir(spark, "task_reports")
     windows = task_windows(spark, root).collect()
@@ -244,7 +255,7 @@ def run_all_task_reports(spark: SparkSession, root: str, target: str | None = No
     for w in sorted(windows, key=lambda r: r["task_id"]):
         if w["valid"]:
             task = tasks.TaskRange(int(w["task_id"]), int(w["start_ms"]), int(w["end_ms"]))
-            out += write_task_reports(spark, root, task, target)
+            out += write_task_reports(spark, root, task, target, store_path)
         else:
             out.append((int(w["task_id"]), "invalid_task", 0))
     return spark.createDataFrame(out, RUN_SCHEMA)

@@ -11,13 +11,14 @@ kept without expiry, as the measures are cumulative per day.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from clickweave.operators import dimensions, flow, geo
 from clickweave.plans.ingest import range_index
-from clickweave.runtime import configure, work_dir
+from clickweave.runtime import configure, materialize, work_dir
 from clickweave.sinks.partitions import overwrite_partitions, path_exists, read_or_empty, upsert_partitions
 from clickweave.sources import tables
 from clickweave.streaming import runner, sources
@@ -37,33 +38,27 @@ FLOW_SCHEMA = StructType(
 
 
 def start_location_flow(spark: SparkSession, records: DataFrame, index: geo.RangeIndex, base: str,
-                        on_refresh=None, trigger: str = runner.FLOW_TRIGGER, state_days: int | None = None):
+                        on_refresh=None, trigger: str = runner.FLOW_TRIGGER):
     """Start the traffic query; ``on_refresh(flow_rows, batch_id)`` receives
-    the refreshed rows of the touched days after each batch.
-
-    State is kept without expiry by default.  With ``state_days`` the event
-    time gets a watermark of that many days and the day becomes a one-day
-    event-time window in the grouping key, so state of older days is evicted
-    and events arriving later than that are dropped.
-    """
-    events = accepted_stream_events(records, index)
-    if state_days is None:
-        grain = flow.session_grain(events)
-    else:
-        events = events.withColumn("_event_ts", F.timestamp_millis("access_time")).withWatermark(
-            "_event_ts", f"{int(state_days)} days")
-        grain = flow.session_grain(events, F.window("_event_ts", "1 day").alias("_day_window")).drop("_day_window")
+    the refreshed rows of the touched days after each batch."""
+    grain = flow.session_grain(accepted_stream_events(records, index))
     grain_path, flow_path = f"{base}/grain", f"{base}/flow"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = upsert_partitions(spark, batch, grain_path, GRAIN_KEY, "day", GRAIN_SCHEMA)
-        if not days:
-            return
-        touched = read_or_empty(spark, grain_path, GRAIN_SCHEMA).where(F.col("day").isin(days))
-        refreshed = flow.rollup_grain(touched).checkpoint(eager=True)
-        overwrite_partitions(refreshed, flow_path, ["day"])
-        if on_refresh is not None:
-            on_refresh(refreshed, batch_id)
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)  # the stateful plan runs once
+        refreshed = None
+        try:
+            touched = upsert_partitions(spark, changed, grain_path, GRAIN_KEY, "day", GRAIN_SCHEMA)
+            if touched is None:
+                return
+            refreshed = flow.rollup_grain(touched).persist(StorageLevel.MEMORY_AND_DISK)
+            overwrite_partitions(refreshed, flow_path, ["day"])
+            if on_refresh is not None:
+                on_refresh(refreshed, batch_id)
+        finally:
+            changed.unpersist()
+            if refreshed is not None:
+                refreshed.unpersist()
 
     return (grain.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=trigger).start())
@@ -96,23 +91,25 @@ class StarPublisher:
         dim_location.write.mode("overwrite").parquet(self.dl_path)
         fact.write.mode("overwrite").partitionBy("created").parquet(self.fact_path)
 
-    def _upsert_dimension(self, path: str, upserted: DataFrame, current: DataFrame) -> DataFrame:
-        if upserted.count() != current.count():
-            upserted.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    def _extended(self, path: str, new_members, members: DataFrame) -> DataFrame:
+        """The dimension at ``path`` after appending the members it lacks.
+        Published members are never rewritten, so no failure can lose an id."""
+        current = self.spark.read.parquet(path)
+        new = new_members(current, members)
+        if new.isEmpty():
+            return current
+        typed = new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema])
+        typed.write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
 
     def __call__(self, refreshed: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        dd = spark.read.parquet(self.dd_path)
-        dd = self._upsert_dimension(self.dd_path, dimensions.upsert_date_dimension(
-            dd, dimensions.date_dimension(refreshed)), dd)
-        dl = spark.read.parquet(self.dl_path)
-        dl = self._upsert_dimension(self.dl_path, dimensions.upsert_location_dimension(
-            dl, dimensions.location_members(refreshed)), dl)
+        dd = self._extended(self.dd_path, dimensions.new_dates, dimensions.date_dimension(refreshed))
+        dl = self._extended(self.dl_path, dimensions.new_locations, dimensions.location_members(refreshed))
         updates = dimensions.flow_fact(refreshed, dd, dl)
         days = [r[0] for r in updates.select("created").distinct().collect()]
         current = spark.read.parquet(self.fact_path).where(F.col("created").isin(days))
-        merged = dimensions.upsert_fact(current, updates).checkpoint(eager=True)
+        merged = materialize(dimensions.upsert_fact(current, updates))
         overwrite_partitions(merged, self.fact_path, ["created"])
 
     def fact(self) -> DataFrame:
@@ -156,8 +153,9 @@ def stream_daily_new_users(spark: SparkSession, root: str, base: str | None = No
 def stream_daily_uv(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Exact distinct visitors per day from the stream.
 
-    The state store de-duplicates (day, uid) pairs; each batch stores its new
-    pairs under (day, batch id) and recounts only the days it touched.
+    The state store lets each (day, uid) pair through once, so a batch only
+    stores how many new pairs each day got, in a folder owned by the batch id,
+    and a day's visitors are the sum over the batches.
     """
     configure(spark)
     base = base or work_dir(spark, "stream_daily_uv")
@@ -166,17 +164,14 @@ def stream_daily_uv(spark: SparkSession, root: str, base: str | None = None) ->
     uv_schema = StructType([StructField("day", DateType()), StructField("uv", LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select("day").distinct().collect()]
-        if not days:
-            return
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), f"{base}/pairs", ["day", "batch_id"])
-        seen = spark.read.parquet(f"{base}/pairs").where(F.col("day").isin(days))
-        overwrite_partitions(seen.groupBy("day").agg(F.count(F.lit(1)).alias("uv")), f"{base}/daily_uv", ["day"])
+        new = batch.groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
+        new.coalesce(1).write.mode("overwrite").parquet(f"{base}/new_visitors/batch_id={batch_id}")
 
     q = (pairs.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=runner.FLOW_TRIGGER).start())
     runner.drain(q)
-    return read_or_empty(spark, f"{base}/daily_uv", uv_schema)
+    new = read_or_empty(spark, f"{base}/new_visitors", uv_schema)
+    return new.groupBy("day").agg(F.sum("uv").alias("uv"))
 
 
 def stream_geo_miss_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 FLOW_TRIGGER = "5 seconds"
@@ -21,10 +20,3 @@ def drain(query: StreamingQuery) -> None:
     exc = query.exception()
     if exc is not None:
         raise exc
-
-
-def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

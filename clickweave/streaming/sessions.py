@@ -1,14 +1,14 @@
 """Idle-gap sessions maintained from the beacon stream.
 
 Spark's streaming session windows need a watermark, which drops late events,
-so sessions are merged in ``foreachBatch`` instead.  A batch's accepted
-events become points (visitor, time, events, page views); the stored
-sessions of those visitors that lie within the gap of the batch's time span
-are merged with the points as intervals: ordered by start, an item opens a
-new session when it starts more than the gap after every earlier item ended.
-Sessions are stored partitioned by a hash bucket of the visitor.  Every row
-of a rewritten bucket carries the batch id, so a batch replayed after a
-failure skips the buckets it already wrote.
+so sessions are merged in ``foreachBatch`` instead.  They are stored in pieces
+that end at midnight UTC, partitioned by day.  A batch's accepted events become
+points (visitor, time, events, page views) and are merged, as intervals, with
+the pieces of their own days: ordered by start, an item opens a new piece when
+it starts more than the gap after every earlier item ended.  Other days stay
+untouched.  Readers join the pieces that meet at midnight.  Every row of a
+rewritten day carries the batch id, so a batch replayed after a failure skips
+the days it already wrote.
 """
 
 from __future__ import annotations
@@ -16,36 +16,37 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from clickweave.functions.time import utc_day
 from clickweave.operators import parse
 from clickweave.operators.sessions import IDLE_GAP_MS
-from clickweave.runtime import configure, work_dir
+from clickweave.runtime import configure, materialize, work_dir
 from clickweave.sinks.partitions import overwrite_partitions, read_or_empty
 from clickweave.streaming import runner, sources
 
-SESSION_SCHEMA = StructType([
+DAY_MS = 86_400_000
+PIECE_SCHEMA = StructType([
     StructField("uid", StringType()),
     StructField("session_start", LongType()),
     StructField("session_end", LongType()),
     StructField("events", LongType()),
     StructField("page_views", LongType()),
     StructField("batch_id", LongType()),
-    StructField("bucket", IntegerType()),
+    StructField("day", DateType()),
 ])
 SESSION_COLUMNS = ("uid", "session_start", "session_end", "events", "page_views")
-BUCKETS = 64
 
 
-def merge_intervals(items: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
-    """Merge (uid, session_start, session_end, events, page_views) items whose
-    gap is at most ``gap_ms`` into sessions, summing the counts."""
-    w = Window.partitionBy("uid").orderBy("session_start", "session_end")
+def merge_intervals(items: DataFrame, gap_ms: int = IDLE_GAP_MS, key: tuple[str, ...] = ("uid",)) -> DataFrame:
+    """Merge (session_start, session_end, events, page_views) items of one
+    ``key`` whose gap is at most ``gap_ms`` into sessions, summing the counts."""
+    w = Window.partitionBy(*key).orderBy("session_start", "session_end")
     prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = prev_end.isNull() | ((F.col("session_start") - prev_end) > gap_ms)
     grouped = items.withColumn("_new", new.cast("int")).withColumn(
         "_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return grouped.groupBy("uid", "_g").agg(
+    return grouped.groupBy(*key, "_g").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("events").cast("long").alias("events"),
@@ -53,46 +54,46 @@ def merge_intervals(items: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
     ).drop("_g")
 
 
-def _bucket(uid, buckets: int):
-    return F.pmod(F.xxhash64(uid), F.lit(buckets)).cast("int")
-
-
-def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_MS, buckets: int = BUCKETS):
+def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_MS):
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = parse.accepted(parse.classify_lines(batch))
         points = ok.groupBy("uid", "access_time").agg(
             F.count(F.lit(1)).alias("events"),
             F.count_if(F.col("en") == "e_pv").alias("page_views"),
-        ).withColumn("bucket", _bucket(F.col("uid"), buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+        ).select(
+            "uid", F.col("access_time").alias("session_start"), F.col("access_time").alias("session_end"),
+            "events", "page_views", utc_day(F.col("access_time")).alias("day"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = {r[0] for r in points.select("bucket").distinct().collect()}
+            touched = {r[0] for r in points.select("day").distinct().collect()}
             if not touched:
                 return
-            stored = read_or_empty(spark, path, SESSION_SCHEMA).where(F.col("bucket").isin(list(touched)))
-            done = {r[0] for r in stored.groupBy("bucket").agg(F.max("batch_id").alias("b"))
+            stored = read_or_empty(spark, path, PIECE_SCHEMA).where(F.col("day").isin(list(touched)))
+            done = {r[0] for r in stored.groupBy("day").agg(F.max("batch_id").alias("b"))
                     .where(F.col("b") >= batch_id).collect()}
             todo = sorted(touched - done)
             if not todo:
                 return
-            stored = stored.where(F.col("bucket").isin(todo))
-            pts = points.where(F.col("bucket").isin(todo)).select(
-                "uid", F.col("access_time").alias("session_start"), F.col("access_time").alias("session_end"),
-                "events", "page_views")
-            span = pts.groupBy("uid").agg(F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi"))
-            near = stored.join(span, "uid").where(
-                (F.col("session_end") >= F.col("_lo") - gap_ms) & (F.col("session_start") <= F.col("_hi") + gap_ms))
-            near = near.select(*SESSION_COLUMNS)
-            kept = stored.join(near.select("uid", "session_start"), ["uid", "session_start"], "left_anti")
-            merged = merge_intervals(near.unionByName(pts), gap_ms)
-            out = kept.select(*SESSION_COLUMNS).unionByName(merged).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            out = out.withColumn("bucket", _bucket(F.col("uid"), buckets)).checkpoint(eager=True)
-            overwrite_partitions(out, path, ["bucket"])
+            items = stored.drop("batch_id").unionByName(points).where(F.col("day").isin(todo))
+            merged = merge_intervals(items, gap_ms, ("uid", "day")).withColumn(
+                "batch_id", F.lit(batch_id).cast("long"))
+            overwrite_partitions(materialize(merged).hint("rebalance", "day"), path, ["day"])
         finally:
             points.unpersist()
 
     return write
 
 
+def read_sessions(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """Whole sessions.  Only pieces within the gap of midnight can go on in the
+    day beside theirs, a few per visitor and day; all others are complete."""
+    pieces = read_or_empty(spark, path, PIECE_SCHEMA)
+    midnight = F.unix_date("day").cast("long") * DAY_MS
+    at_edge = (F.col("session_start") - midnight <= gap_ms) | (midnight + DAY_MS - F.col("session_end") <= gap_ms)
+    joined = merge_intervals(pieces.where(at_edge), gap_ms)
+    return pieces.where(~at_edge).select(*SESSION_COLUMNS).unionByName(joined.select(*SESSION_COLUMNS))
+
+
 def stream_sessionize(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Sessions by the two-minute idle rule over the whole topic stream."""
     configure(spark)
@@ -101,4 +102,4 @@ def stream_sessionize(spark: SparkSession, root: str, base: str | None = None) -
     q = (sources.topic_stream(spark, root).writeStream.foreachBatch(session_batch_writer(spark, path))
          .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=runner.FLOW_TRIGGER).start())
     runner.drain(q)
-    return read_or_empty(spark, path, SESSION_SCHEMA).select(*SESSION_COLUMNS)
+    return read_sessions(spark, path)

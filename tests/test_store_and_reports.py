@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.operators import dimensions, flow, store
+from clickweave.operators import dimensions, flow, store, tasks
 from clickweave.plans import etl, flow as flow_plans, reports
 from clickweave.sinks import task_results
 
@@ -158,3 +158,51 @@ def test_batch_publishing_goes_on_from_its_target(spark, small_root, scratch):
     ids = spark.read.parquet(f"{scratch}/star/dimension_location").collect()
     assert sorted(map(tuple, flow_plans.publish_location_flow_batch(spark, small_root, f"{scratch}/star").collect())) == first
     assert sorted(spark.read.parquet(f"{scratch}/star/dimension_location").collect()) == sorted(ids)
+
+
+def test_task_reports_replace_only_their_task(spark, small_root, scratch):
+    target = f"{scratch}/results"
+    listed = reports.run_all_task_reports(spark, small_root, target).collect()
+    windows = reports.task_windows(spark, small_root).collect()
+    usable = sorted(w["task_id"] for w in windows if w["valid"])
+    assert sorted(r["task_id"] for r in listed if r["table_name"] == "invalid_task") == \
+        sorted(w["task_id"] for w in windows if not w["valid"])
+
+    def tables():
+        return {name: sorted(map(tuple, spark.read.parquet(f"{target}/{name}").collect()), key=str)
+                for name in reports.WRITTEN_TABLES}
+
+    before = tables()
+    rerun = reports.run_task_reports(spark, small_root, usable[0], target).collect()
+    assert tables() == before
+    assert sorted(map(tuple, rerun)) == sorted(tuple(r) for r in listed if r["task_id"] == usable[0])
+    one = reports.area_top3_product(spark, small_root, usable[0]).count()
+    assert {r["table_name"]: r["rows_written"] for r in rerun}["area_top3_product"] == one
+
+
+def test_reports_read_a_day_loaded_from_its_log_folder(spark, small_root, scratch):
+    # Made-up beacon lines, one with a carriage return inside a value.
+    lines = [f"10.0.0.1|{1_762_128_000 + i}.000|shop.test|/b.gif?en=e_pv&uid=u{i}&sid=s{i}&kw=a{cr}b"
+             for i, cr in enumerate(["", "\r", ""])]
+    os.makedirs(f"{scratch}/logs/2025/11/03")
+    with open(f"{scratch}/logs/2025/11/03/access.log", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    audit = etl.daily_log_etl(spark, small_root, "2025-11-03", f"{scratch}/ws", logs=f"{scratch}/logs").first()
+    assert (audit["input_lines"], audit["rejected"]) == (3, 0)
+    task = tasks.TaskRange(1, 1_762_128_000_000, 1_762_128_003_000)
+    events = reports.events_of(spark, small_root, task, f"{scratch}/ws/event_store")
+    assert {"u0", "u1", "u2"} <= {r["uid"] for r in events.collect()}
+    assert "a\rb" in {r["kw"] for r in events.collect()}
+    assert "PartitionFilters: [isnotnull(day" in events._jdf.queryExecution().executedPlan().toString()
+    written = reports.write_task_reports(spark, small_root, task, f"{scratch}/r", f"{scratch}/ws/event_store")
+    assert [w[1] for w in written] == list(reports.WRITTEN_TABLES) and written[0][2] == 1
+
+
+def test_flow_fact_carries_the_traffic_under_unique_ids(spark, small_root):
+    fact = flow_plans.flow_fact(spark, small_root)
+    rows = fact.collect()
+    assert len({(r["date_dimension_id"], r["location_dimension_id"]) for r in rows}) == len(rows)
+    traffic = flow_plans.location_flow(spark, small_root)
+    columns = ["country", "province", "city", "nu", "uv", "pv", "sn", "on"]
+    assert sorted(map(tuple, fact.select("calendar", *columns).collect())) == \
+        sorted(map(tuple, traffic.select("day", *columns).collect()))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from collections import Counter
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -129,10 +130,35 @@ def test_publish_stream_restarts_give_one_result(spark, small_root, scratch):
 
 def test_word_counts_add_up(spark, small_root, scratch):
     got = words.stream_word_count(spark, small_root, base=f"{scratch}/words")
-    totals = got.groupBy("word").agg(F.sum("count").alias("n"))
-    docs = spark.read.parquet(f"{small_root}/documents.parquet")
-    expected = words.batch_word_counts(docs).withColumnRenamed("count", "n")
-    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, expected.collect()))
+    totals = {r["word"]: r["n"] for r in got.groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    expected = Counter()
+    for text in pq.read_table(os.path.join(small_root, "documents.parquet"))["text"].to_pylist():
+        kept = (text or "").rstrip(" ")
+        expected.update(kept.split(" ") if kept else [])
+    assert totals == expected
+
+
+def test_sessions_of_distant_days_stay_untouched(spark, scratch):
+    # Made-up beacon lines of one visitor, around midnight and ten days later.
+    midnight = 1_762_128_000_000
+
+    def line(ms):
+        return (f"10.0.0.1|{ms // 1000}.{ms % 1000:03d}|shop.test|/b.gif?en=e_pv&uid=u1&sid=s1",)
+
+    path = f"{scratch}/sessions"
+    write = stream_sessions.session_batch_writer(spark, path)
+
+    def deliver(batch_id, *times):
+        write(spark.createDataFrame([line(t) for t in times], "value string"), batch_id)
+        return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.startswith("part-")}
+
+    first = deliver(0, midnight - 60_000, midnight + 30_000)
+    second = deliver(1, midnight + 10 * 86_400_000 + 5_000_000)
+    assert first < second
+    assert deliver(1, midnight + 10 * 86_400_000 + 5_000_000) == second  # a replay writes nothing
+    got = sorted(map(tuple, stream_sessions.read_sessions(spark, path).collect()))
+    late = midnight + 10 * 86_400_000 + 5_000_000
+    assert got == [("u1", midnight - 60_000, midnight + 30_000, 2, 2), ("u1", late, late, 1, 1)]
 
 
 def test_word_splitting(spark):
@@ -142,21 +168,6 @@ def test_word_splitting(spark):
     assert got == {"a": 3, "b": 1, "": 2, "x": 1, "y": 1, "t\tu": 1, "p": 1, "q": 1, "\n": 1}
 
 
-def test_bounded_state_matches_while_within_the_watermark(spark, small_root, scratch):
-    from clickweave.plans.ingest import range_index
-    from clickweave.streaming import runner, sources
-    root, deliver, topic = warehouse(small_root, scratch)
-    for i in range(PIECES):
-        deliver(i)
-    base = f"{scratch}/bounded"
-    q = stream_flow.start_location_flow(spark, sources.topic_stream(spark, root), range_index(spark, root), base,
-                                        state_days=60)
-    runner.drain(q)
-    got = stream_flow.read_or_empty(spark, f"{base}/flow", stream_flow.FLOW_SCHEMA)
-    expected = flow.location_flow(stream_etl.stream_events(spark, root))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-
-
 def test_stream_geo_miss_equals_batch(spark, small_root, scratch):
     root, deliver, topic = warehouse(small_root, scratch)
     got = run_in_pieces(stream_flow.stream_geo_miss_summary, spark, root, deliver, f"{scratch}/geo")
