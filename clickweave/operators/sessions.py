@@ -54,6 +54,15 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def session_lengths(events: DataFrame, *by: str) -> DataFrame:
+    """``visit_length`` and ``step_length`` of each session within each value
+    of ``by``: a session that spans several values is cut at their bounds."""
+    at = F.col("access_time")
+    return events.where(F.col("sid").isNotNull()).groupBy(*by, "sid").agg(
+        _seconds_between(F.min(at), F.max(at)).alias("visit_length"),
+        F.count_if(F.col("en") == "e_pv").alias("step_length"))
+
+
 def _in_bucket(col: Column, lo: int, hi: int | None) -> Column:
     return (col >= lo) if hi is None else col.between(lo, hi)
 
@@ -76,15 +85,20 @@ def depth_histogram(sessions: DataFrame) -> DataFrame:
     return bucket_counts(sessions, "step_length", STEP_BUCKETS)
 
 
-def aggr_stat(sessions: DataFrame) -> DataFrame:
-    """Session count and each bucket's share of it, exact half up to 2 places."""
+SHARE_COLUMNS = tuple([f"time_{label}" for label, _, _ in DURATION_BUCKETS]
+                      + [f"step_{label}" for label, _, _ in STEP_BUCKETS])
+
+
+def aggr_stat(sessions: DataFrame, *by: str) -> DataFrame:
+    """Session count and each bucket's share of it, exact half up to 2 places,
+    overall or per value of ``by``."""
     v, s = F.col("visit_length"), F.col("step_length")
     aggs = [F.count(F.lit(1)).alias("session_count")]
     aggs += [F.count_if(_in_bucket(v, lo, hi)).alias(f"_t{i}") for i, (_, lo, hi) in enumerate(DURATION_BUCKETS)]
     aggs += [F.count_if(_in_bucket(s, lo, hi)).alias(f"_s{i}") for i, (_, lo, hi) in enumerate(STEP_BUCKETS)]
-    counts = sessions.agg(*aggs)
+    counts = sessions.groupBy(*by).agg(*aggs)
     d = F.col("session_count")
-    cols = [d]
+    cols = [*by, d]
     cols += [half_up_ratio(F.col(f"_t{i}"), d).alias(f"time_{label}") for i, (label, _, _) in enumerate(DURATION_BUCKETS)]
     cols += [half_up_ratio(F.col(f"_s{i}"), d).alias(f"step_{label}") for i, (label, _, _) in enumerate(STEP_BUCKETS)]
     return counts.select(*cols)

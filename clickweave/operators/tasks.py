@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.time import utc_day, utc_text_to_millis
+from clickweave.operators import sessions
 
 TASK_PARAM_SCHEMA = "startDate: string, endDate: string"
 
@@ -15,6 +16,8 @@ TASK_PARAM_SCHEMA = "startDate: string, endDate: string"
 ANALYSIS_COLUMNS = ("row_key", "access_time", "day", "uid", "sid", "en", "b_n", "os_n", "kw", "gid",
                     "country", "province", "city")
 
+WEEK_MS = 604_800_000
+
 
 def task_window(tasks: DataFrame) -> DataFrame:
     """``task_id, valid, start_ms, end_ms`` for every task.
@@ -77,3 +80,35 @@ def task_events(events: DataFrame, task: TaskRange) -> DataFrame:
         sel = sel.where(F.col("day").between(first, last))
     sel = sel.where((at >= F.lit(task.start_ms)) & (at < F.lit(task.end_ms)))
     return sel.withColumn("day", utc_day(at)).select(*ANALYSIS_COLUMNS)
+
+
+def window_compare(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each usable task's session shares beside those of the window one week
+    earlier: a row per task and share column of the session report.
+
+    All windows are served by one pass: they are listed by the days they cover
+    and joined to the events on the day.
+    """
+    usable = windows.where("valid").select("task_id", "start_ms", "end_ms")
+    spans = usable.withColumn("earlier", F.explode(F.array(F.lit(False), F.lit(True)))).select(
+        "task_id", "earlier", *[(F.col(c) - F.when(F.col("earlier"), WEEK_MS).otherwise(0)).alias(c)
+                                for c in ("start_ms", "end_ms")])
+    days = spans.where("start_ms < end_ms").withColumn(
+        "day", F.explode(F.sequence(utc_day(F.col("start_ms")), utc_day(F.col("end_ms") - 1))))
+    at = F.col("access_time")
+    inside = events.select("day", "access_time", "sid", "en").join(days, "day").where(
+        (at >= F.col("start_ms")) & (at < F.col("end_ms")))
+    stats = sessions.aggr_stat(sessions.session_lengths(inside, "task_id", "earlier"), "task_id", "earlier")
+
+    def side(earlier: bool, prefix: str) -> DataFrame:
+        return stats.where(F.col("earlier") == F.lit(earlier)).select(
+            "task_id", F.col("session_count").alias(f"{prefix}session_count"),
+            F.struct(*sessions.SHARE_COLUMNS).alias(f"_{prefix}shares"))
+
+    both = usable.join(side(False, ""), "task_id", "left").join(side(True, "earlier_"), "task_id", "left")
+    rows = F.array(*[F.struct(F.lit(c).alias("bucket"), F.col("_shares")[c].alias("share"),
+                              F.col("_earlier_shares")[c].alias("earlier_share")) for c in sessions.SHARE_COLUMNS])
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("session_count", "earlier_session_count")]
+    return both.select("task_id", *counts, F.explode(rows).alias("_row")).select(
+        "task_id", "_row.bucket", "session_count", "earlier_session_count", "_row.share", "_row.earlier_share",
+        F.round(F.col("_row.share") - F.col("_row.earlier_share"), 2).alias("share_change"))

@@ -88,6 +88,12 @@ def launch_vs_first_visit(spark: SparkSession, root: str) -> DataFrame:
     return history.launch_vs_first_visit(_history(spark, root))
 
 
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of first visits, the visitors that come back in later weeks."""
+    configure(spark)
+    return history.visitor_retention(_history(spark, root))
+
+
 # DuckDB statements of what the visitor queries return, over the tables
 # registered as views under their names.
 

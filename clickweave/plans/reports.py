@@ -279,6 +279,12 @@ def replace_task_result(spark: SparkSession, root: str, target: str | None = Non
     return task_results.read_task_results(spark, target, schema)
 
 
+def task_report_window_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable task's session shares beside those of one week earlier."""
+    configure(spark)
+    return tasks.window_compare(tables.read_event_log(spark, root), task_windows(spark, root))
+
+
 # DuckDB statements of what the task reports return for the lowest usable
 # task, over the tables registered as views under their names.
 
@@ -442,3 +448,32 @@ WHERE en IN ('e_ad', 'e_ord', 'e_pay') AND regexp_matches(gid, '\\S')
   AND gid NOT IN (SELECT CAST(goods_id AS VARCHAR) FROM goods_ok)
 GROUP BY ALL
 """
+
+def _share_sql(col: str, lo: int, hi: int | None) -> str:
+    return f"floor((count(*) FILTER (WHERE {_cond(col, lo, hi)}) * 200 + count(*)) / (2 * count(*))) / 100"
+
+
+_SHARES_SQL = ", ".join([f"{_share_sql('v', lo, hi)} AS time_{label}" for label, lo, hi in _DURATION_BOUNDS]
+                        + [f"{_share_sql('s', lo, hi)} AS step_{label}" for label, lo, hi in _STEP_BOUNDS])
+
+TASK_REPORT_WINDOW_COMPARE_SQL = "WITH tw AS (" + TASK_WINDOW_SQL + f"""),
+r AS (SELECT task_id, e, start_ms - e * 604800000 AS lo, end_ms - e * 604800000 AS hi
+      FROM tw, (VALUES (0), (1)) AS x(e) WHERE valid),
+ses AS (
+    SELECT task_id, e, sid, (max(t) - min(t)) // 1000 AS v, count(*) FILTER (WHERE en = 'e_pv') AS s
+    FROM r JOIN (SELECT *, TRY_CAST(access_time AS BIGINT) AS t FROM event_log) ON t >= lo AND t < hi
+    WHERE sid IS NOT NULL GROUP BY ALL
+),
+n AS (SELECT task_id, e, count(*) AS n FROM ses GROUP BY ALL),
+h AS (UNPIVOT (SELECT task_id, e, {_SHARES_SQL} FROM ses GROUP BY task_id, e)
+      ON COLUMNS(* EXCLUDE (task_id, e)) INTO NAME bucket VALUE share),
+b AS (SELECT unnest({[f"time_{b[0]}" for b in _DURATION_BOUNDS] + [f"step_{b[0]}" for b in _STEP_BOUNDS]}) AS bucket)
+SELECT tw.task_id, b.bucket, coalesce(n0.n, 0) AS session_count, coalesce(n1.n, 0) AS earlier_session_count,
+       h0.share, h1.share AS earlier_share, round(h0.share - h1.share, 2) AS share_change
+FROM tw CROSS JOIN b
+LEFT JOIN n n0 ON n0.task_id = tw.task_id AND n0.e = 0
+LEFT JOIN n n1 ON n1.task_id = tw.task_id AND n1.e = 1
+LEFT JOIN h h0 ON h0.task_id = tw.task_id AND h0.e = 0 AND h0.bucket = b.bucket
+LEFT JOIN h h1 ON h1.task_id = tw.task_id AND h1.e = 1 AND h1.bucket = b.bucket
+WHERE tw.valid
+"""
