@@ -17,6 +17,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickweave.operators import flow, parse
+from clickweave.streaming import carts as stream_carts
 from clickweave.streaming import etl as stream_etl
 from clickweave.streaming import flow as stream_flow
 from clickweave.streaming import sessions as stream_sessions
@@ -176,3 +177,32 @@ def test_stream_geo_miss_equals_batch(spark, small_root, scratch):
                                 F.count_if(F.col("country") == "unknown").alias("unmatched"))
     exp = exp.withColumn("unmatched_share", F.col("unmatched") / F.col("events"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_open_carts_across_restarts(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr(stream_carts, "FOLD_EVERY", 2)
+    root, deliver, topic = warehouse(small_root, scratch)
+    base = f"{scratch}/carts"
+    out = run_in_pieces(stream_carts.stream_open_carts, spark, root, deliver, base)
+    assert stream_carts.last_fold(spark, base) == 1
+    events = batch_events(spark, topic).select("uid", "en", "gid", "access_time").collect()
+    last_order, added = {}, {}
+    for e in events:
+        if e["en"] == "e_ord":
+            last_order[e["uid"]] = max(e["access_time"], last_order.get(e["uid"], 0))
+    for e in events:
+        if e["en"] == "e_ad" and (e["gid"] or "").strip() and e["access_time"] > last_order.get(e["uid"], -1):
+            added.setdefault(e["uid"], []).append((e["access_time"], e["gid"]))
+    want = {u: (sorted({g for _, g in a}), min(a)[0], max(a)[0]) for u, a in added.items()}
+    assert want and {r["uid"]: tuple(r)[1:] for r in out.collect()} == want
+
+
+def test_late_orders_and_additions(spark):
+    # Made-up steps: folding between them must not change the carts.
+    first = [("a", "9", 10), ("a", "10", 20), ("b", None, 50), ("c", "1", 5)]
+    late = [("a", None, 10), ("b", "7", 50), ("b", "8", 51), ("c", None, 9)]
+    df = [spark.createDataFrame(rows, stream_carts.carts.STEP_SCHEMA) for rows in (first, late)]
+    whole = stream_carts.carts.open_carts(df[0].unionByName(df[1]))
+    folded = stream_carts.carts.open_carts(stream_carts.carts.fold_steps(df[0]).unionByName(df[1]))
+    assert sorted(map(tuple, whole.collect())) == [("a", ["10"], 20, 20), ("b", ["8"], 51, 51)]
+    assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, whole.collect()))
