@@ -37,9 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token pieces of all documents and their places in sequences of fixed
-    size.  ``packing.pack_documents(docs, with_ids=True)`` adds the token ids."""
-    return packing.pack_documents(docs)
+    """The token pieces of all documents, with their ids, and their places in
+    sequences of fixed size."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

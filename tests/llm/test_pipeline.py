@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
+from collections import Counter
+
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clickweave.llm import packing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -37,6 +42,9 @@ def test_each_stage_takes_effect(spark, scratch):
     assert docs.where("text like '%zyxwvut987%'").isEmpty()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert packed.where("piece = 0").count() == len(kept["source mix"])
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    want = Counter((*plain.encode(r.text, add_special_tokens=False).ids, packing.END_ID) for r in docs.collect())
+    assert Counter(tuple(r.ids) for r in packed.collect()) == want  # no text here exceeds a sequence
     assert corpus_pipeline.run(spark, scratch).count() == packed.count()
 
 
