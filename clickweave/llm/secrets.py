@@ -47,9 +47,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+KEY_BEGIN, KEY_END = (f"-----{side} [A-Z ]{{0,40}}PRIVATE KEY-----" for side in ("BEGIN", "END"))
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,40}PRIVATE KEY-----)?"),
+    # Up to the END line, whatever stands between: escaped line ends in JSON, header lines of encrypted keys.  The
+    # search ends at the next BEGIN line, so each text is read once.  A key cut off before its END line goes as far
+    # as its header lines, base64 and line ends do.
+    Rule("private_key", rf"{KEY_BEGIN}(?:(?:(?!{KEY_BEGIN})[\s\S])*?{KEY_END}"
+                        r"|(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|\\+[rn]|[A-Za-z0-9+/=\s])*+)", version=2),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
