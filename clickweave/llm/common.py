@@ -35,6 +35,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def version_of(key: str, text: str, *others: str) -> Column:
+    """What tells a row from others where a key stands for several texts or is
+    null: the key, its text's hash and ``others``.  Null keys sort last."""
+    return F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.sha2(text_of(text), 256).alias("blob"),
+                    *[F.col(c).alias(f"other_{i}") for i, c in enumerate(others)])
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickweave.llm.common import free_name, stored, text_of, words_of
+from clickweave.llm.common import free_name, stored, text_of, version_of, words_of
 from clickweave.sources.tables import read_table
 
 #: Source weights, repeated over the sources in code point order, null last.
@@ -128,10 +128,11 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
 def repeat_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The rows of ``docs``, all columns, each as often as the mix takes it.
-    Rows that repeat a key are taken alike."""
-    own, times = free_name(docs, "own_key"), free_name(docs, "copies")
-    copies = mix(docs, key, text, source).groupBy(F.col(key).alias(own)).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
-    return (docs.join(copies, F.col(key).eqNullSafe(F.col(own)))
+    Only rows that agree in key, text and source are taken alike."""
+    own, times = free_name(docs, "version"), free_name(docs, "copies")
+    marked = docs.withColumn(own, version_of(key, text, source))
+    copies = mix(marked, own, text, source).groupBy(own).agg(F.max("copies").alias(times)).where(F.col(times) > 0)
+    return (marked.join(copies, own)
             .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))).alias(times)).drop(times))
 
 

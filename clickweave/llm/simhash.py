@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickweave.llm.common import free_name, stored, text_of
+from clickweave.llm.common import free_name, stored, text_of, version_of
 from clickweave.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -197,15 +197,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, with one document of each component:
-    the one with the smallest key.  Of rows that repeat a key one stays.  Rows
-    without a key cannot be told apart and stay."""
-    copies = near_duplicates(docs, key, text).where(F.col(key) > F.col("component_id")).select(key).distinct()
-    kept = docs.join(copies, key, "left_anti")
-    turn = free_name(docs, "turn")
-    # Rows without a key are spread by their text; none of them is dropped.
-    same = Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(text))).orderBy(F.xxhash64(text))
-    return (kept.withColumn(turn, F.row_number().over(same)).where(F.col(key).isNull() | (F.col(turn) == 1))
-            .drop(turn).select(docs.columns))
+    the one with the smallest key.  Rows are told apart by key and text, so
+    texts that share a key, or have none, are each judged by themselves."""
+    own, turn = free_name(docs, "version"), free_name(docs, "turn")
+    marked = docs.withColumn(own, version_of(key, text))
+    copies = near_duplicates(marked, own, text).where(F.col(own) > F.col("component_id")).select(own).distinct()
+    same = Window.partitionBy(own).orderBy(F.xxhash64(text))
+    return (marked.join(copies, own, "left_anti").withColumn(turn, F.row_number().over(same)).where(F.col(turn) == 1)
+            .select(docs.columns))
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

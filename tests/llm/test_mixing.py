@@ -62,6 +62,16 @@ def test_documents_are_repeated_whole(spark):
     assert {r[0]: r[1] for r in got.groupBy("doc_id").count().collect()} == want
 
 
+def test_texts_without_a_key_meet_the_targets(spark):
+    rows = [(None if i % 3 else 5, f"{i} " + "w " * (i % 9 + 1), "abc"[i % 3 - 1], "x", i) for i in range(300)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    targets = {r.source: r.target for r in mixing.mix(df).collect()}
+    taken = dict.fromkeys(targets, 0)
+    for r in mixing.repeat_documents(df).collect():
+        taken[r.source] += len(r.text.split())
+    assert all(abs(taken[s] - targets[s]) <= 20 for s in targets)
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert mixing.mix(empty).collect() == [] and mixing.repeat_documents(empty).collect() == []

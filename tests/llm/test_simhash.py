@@ -90,7 +90,16 @@ def test_one_document_of_each_component_stays(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     kept = simhash.drop_near_duplicates(df)
     assert kept.columns == df.columns
-    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 0, 2, 7]
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 2, 7]
+
+
+def test_texts_that_share_a_key_or_have_none_are_judged_by_themselves(spark):
+    text = "the quick brown fox jumps over the lazy dog " * 5
+    rows = [(1, text, "a", 1, 1), (2, text, "a", 1, 1), (2, "a text of its own", "b", 1, 1), (None, text, "c", 1, 1),
+            (None, "no key", "d", 1, 1), (None, "no key", "d", 1, 1), (None, "nor has this one a key", "e", 1, 1)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [
+        (0, "no key"), (0, "nor has this one a key"), (1, text), (2, "a text of its own")]
 
 
 def test_empty_table(spark):
