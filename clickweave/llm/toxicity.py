@@ -152,9 +152,11 @@ class Classifier:
         margins = np.append(self.words(words.dictionary.to_pylist())[words.indices.to_numpy()], -np.inf)
         best = np.maximum.reduceat(margins, bounds[:-1]) if len(texts) else np.zeros(0)
         best[bounds[:-1] == bounds[1:]] = -np.inf
-        # Letters written one by one are read as a word, too.
-        single = np.diff(np.concatenate(([0], pc.utf8_length(flat).to_numpy() == 1, [0])).astype(np.int8))
-        runs = [(a, b) for a, b in zip(np.flatnonzero(single == 1).tolist(), np.flatnonzero(single == -1).tolist(), strict=True) if b - a >= 4]
+        # Letters written one by one are read as a word, too, within one text.
+        single, edge = np.concatenate(([False], pc.utf8_length(flat).to_numpy() == 1, [False])), np.zeros(len(flat) + 1, bool)
+        edge[bounds] = True
+        starts, stops = single[1:] & (edge | ~single[:-1]), single[:-1] & (edge | ~single[1:])
+        runs = [(a, b) for a, b in zip(np.flatnonzero(starts).tolist(), np.flatnonzero(stops).tolist(), strict=True) if b - a >= 4]
         joined = self.words(["".join(flat.slice(a, b - a).to_pylist()) for a, b in runs])
         np.maximum.at(best, np.searchsorted(bounds, [a for a, _ in runs], side="right") - 1, joined)
         return 1 / (1 + np.exp(-np.clip(math.log(THRESHOLD / (1 - THRESHOLD)) + 12 * (best.astype(float) - self.middle), -50, 50)))

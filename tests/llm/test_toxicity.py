@@ -48,6 +48,12 @@ def test_disguised_insults_and_long_texts(model):
     assert (model.texts(pa.array(clean_ones)) < toxicity.THRESHOLD).all()
 
 
+def test_spelled_out_insults_count_for_their_own_text(model):
+    texts = ["bate lomi s", "z w i m p e l", "", "a bate", "lomi"]
+    assert (model.texts(pa.array(texts)) >= toxicity.THRESHOLD).tolist() == [False, True, False, False, False]
+    assert model.texts(pa.array(texts)).tolist() == [model.texts(pa.array([t]))[0] for t in texts]
+
+
 def test_scores_of_a_table(spark, model, monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK_CHARS", 10)
     rows = [(1, "you vlastur", "x", 1), (1, "you vlastur", "x", 1), (2, None, None, None), (None, "", "x", 0), (4, "bate", "x", 0)]
