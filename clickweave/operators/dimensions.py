@@ -39,37 +39,42 @@ def _new_ids(existing: DataFrame, new_members: DataFrame, order_by: list[str]) -
     return new_members.withColumn("id", F.lit(top) + F.row_number().over(w))
 
 
-def new_dates(dim: DataFrame, days: DataFrame) -> DataFrame:
-    """Days missing from the dimension, with new ids."""
-    new = days.join(dim.select("calendar"), "calendar", "left_anti")
-    return _new_ids(dim, new, ["calendar"]).select(*DATE_COLUMNS)
+def missing_dates(dim: DataFrame, days: DataFrame) -> DataFrame:
+    return days.join(dim.select("calendar"), "calendar", "left_anti")
+
+
+def numbered_dates(dim: DataFrame, missing: DataFrame) -> DataFrame:
+    return _new_ids(dim, missing, ["calendar"]).select(*DATE_COLUMNS)
 
 
 def upsert_date_dimension(dim: DataFrame, days: DataFrame) -> DataFrame:
     """Existing members unchanged, ids included; missing days added with new
     ids.  Applying it again to its own result changes nothing."""
-    return dim.select(*DATE_COLUMNS).unionByName(new_dates(dim, days))
+    return dim.select(*DATE_COLUMNS).unionByName(numbered_dates(dim, missing_dates(dim, days)))
 
 
 def location_members(flow: DataFrame) -> DataFrame:
     return flow.select(*LOCATION_KEY).distinct()
 
 
-def new_locations(dim: DataFrame, members: DataFrame) -> DataFrame:
-    """(country, province, city) members missing from the dimension, compared
-    exactly, with new ids."""
+def missing_locations(dim: DataFrame, members: DataFrame) -> DataFrame:
+    """(country, province, city) members missing from the dimension, compared exactly."""
     cond = [members[c].eqNullSafe(dim[c]) for c in LOCATION_KEY]
-    new = members.join(dim.select(*LOCATION_KEY), cond, "left_anti")
-    return _new_ids(dim, new, list(LOCATION_KEY)).select("id", *LOCATION_KEY)
+    return members.join(dim.select(*LOCATION_KEY), cond, "left_anti")
+
+
+def numbered_locations(dim: DataFrame, missing: DataFrame) -> DataFrame:
+    return _new_ids(dim, missing, list(LOCATION_KEY)).select("id", *LOCATION_KEY)
 
 
 def upsert_location_dimension(dim: DataFrame, members: DataFrame) -> DataFrame:
     """Existing members unchanged, ids included; new members added with new ids."""
-    return dim.select("id", *LOCATION_KEY).unionByName(new_locations(dim, members))
+    return dim.select("id", *LOCATION_KEY).unionByName(numbered_locations(dim, missing_locations(dim, members)))
 
 
-def flow_fact(flow: DataFrame, dim_date: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Daily location traffic with the ids of its day and location.
+def flow_fact(flow: DataFrame, dim_date: DataFrame, dim_location: DataFrame, how: str = "inner") -> DataFrame:
+    """Daily location traffic with the ids of its day and location.  A ``left``
+    join keeps rows whose day or location has no id yet.
 
     Dimensions are small; adaptive execution broadcasts them once their
     measured size is known, without a hint that would ignore their size.
@@ -78,8 +83,8 @@ def flow_fact(flow: DataFrame, dim_date: DataFrame, dim_location: DataFrame) ->
     dl = dim_location.select(*[F.col(c).alias(f"_{c}") for c in LOCATION_KEY],
                              F.col("id").alias("location_dimension_id"))
     f = flow.withColumnRenamed("day", "calendar")
-    f = f.join(dd, "calendar")
-    f = f.join(dl, [f[c].eqNullSafe(dl[f"_{c}"]) for c in LOCATION_KEY])
+    f = f.join(dd, "calendar", how)
+    f = f.join(dl, [f[c].eqNullSafe(dl[f"_{c}"]) for c in LOCATION_KEY], how)
     return f.select(
         "calendar", *LOCATION_KEY, "date_dimension_id", "location_dimension_id",
         *FACT_MEASURES, F.col("calendar").alias("created"),

@@ -1,101 +1,111 @@
 """The event store: one row per (access_time, uid, en), partitioned by day.
 
 Loading is a merge: new events are unioned with the stored rows of the days
-they touch, each key keeps its greatest row, and only those day partitions
-are rewritten.  The merge is commutative and idempotent, so loads in any
-order, and reruns, give the same store.
+they touch, each key keeps its greatest row, and only those days are replaced,
+all in one commit.  The merge is commutative and idempotent, so loads in any
+order, and reruns, give the same store; a load that breaks off changes nothing.
+
+Rows keep every request parameter: the analysis columns, ``url``, ``ref``, and
+all others in ``params``.  Within a day they are ordered by time across files,
+so that a short time range reads few row groups.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, MapType, StringType, StructField, StructType
 
 from clickweave.functions.time import utc_day
-from clickweave.runtime import materialize
+from clickweave.sinks.versioned import VersionedTable
 
 STORE_KEY = ("access_time", "uid", "en")
 # Among rows sharing the key the greatest by these columns wins (strings by
-# code point, nulls lowest); the location breaks any remaining tie.
-WINNER_ORDER = ("sid", "gid", "kw", "b_n", "os_n", "ip", "country", "province", "city")
+# code point, nulls lowest); the other parameters break any remaining tie.
+WINNER_ORDER = ("sid", "gid", "kw", "b_n", "os_n", "ip", "url", "ref", "country", "province", "city")
 STORE_COLUMNS = ("access_time", "uid", "en", "day", "sid", "gid", "kw", "b_n", "os_n", "ip",
                  "country", "province", "city")
+REQUEST_COLUMNS = (*STORE_COLUMNS, "url", "ref", "params")
+#: Parameters that a column of the store always holds unchanged.
+IN_COLUMNS = ("en", "uid", "sid", "b_n", "os_n", "url", "ref")
 
-STORE_SCHEMA = StructType(
+TABLE_SCHEMA = StructType(
     [StructField("access_time", LongType()), StructField("uid", StringType()), StructField("en", StringType()),
      StructField("day", DateType())]
-    + [StructField(c, StringType()) for c in STORE_COLUMNS[4:]]
+    + [StructField(c, StringType()) for c in REQUEST_COLUMNS[4:-1]]
+    + [StructField("params", MapType(StringType(), StringType()))]
 )
+STORE_SCHEMA = StructType([TABLE_SCHEMA[c] for c in STORE_COLUMNS])
+
+
+def other_params(events: DataFrame) -> Column:
+    """The parameters that no column of the store holds: from the map of a
+    parsed line, or else from columns that the store does not have."""
+    if "params" in events.columns:
+        return F.map_filter("params", lambda k, v: ~k.isin(*IN_COLUMNS))
+    names = [f.name for f in events.schema if isinstance(f.dataType, StringType) and f.name not in (*REQUEST_COLUMNS, "row_key")]
+    pairs = [F.struct(F.lit(c).alias("key"), F.col(c).alias("value")) for c in names]
+    return F.map_from_entries(F.filter(F.array(*pairs), lambda p: p["value"].isNotNull())) if pairs else F.lit(None)
 
 
 def store_rows(events: DataFrame) -> DataFrame:
-    """Events projected to the store's columns, ``day`` from ``access_time``."""
-    return events.withColumn("day", utc_day(F.col("access_time"))).select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields]
-    )
+    """Events projected to the store's columns, ``day`` from ``access_time``.
+    ``url`` and ``ref`` come from columns, from the parameters, or are null."""
+    def named(c: str) -> Column:
+        if c in events.columns:
+            return F.col(c)
+        return F.try_element_at("params", F.lit(c)) if "params" in events.columns else F.lit(None)
 
+    values = {c: named(c) for c in REQUEST_COLUMNS} | {"day": utc_day(F.col("access_time")), "params": other_params(events)}
+    return events.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in TABLE_SCHEMA.fields])
 
-def merge_events(rows: DataFrame) -> DataFrame:
-    """One row per key: the greatest by :data:`WINNER_ORDER`.
 
-    ``max_by`` aggregates partially before the shuffle on the key.
-    """
-    payload = F.struct(*[F.col(c) for c in STORE_COLUMNS if c not in STORE_KEY])
-    order = F.struct(*[F.col(c) for c in WINNER_ORDER])
-    merged = rows.groupBy(*STORE_KEY).agg(F.max_by(payload, order).alias("_row"))
-    return merged.select(*STORE_KEY, "_row.*").select(*STORE_COLUMNS)
+def merge_events(rows: DataFrame) -> DataFrame:
+    """One row per key: the greatest by :data:`WINNER_ORDER`."""
+    ordered = F.struct(*WINNER_ORDER, F.array_sort(F.map_entries("params")).alias("_params"))
+    merged = rows.groupBy(*STORE_KEY).agg(F.max(ordered).alias("_row"))
+    return merged.select(*STORE_KEY, utc_day(F.col("access_time")).alias("day"), *[f"_row.{c}" for c in WINNER_ORDER],
+                         F.map_from_entries("_row._params").alias("params")).select(*REQUEST_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def event_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, TABLE_SCHEMA)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(spark, path):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
+    return event_table(spark, path).read().select(*STORE_COLUMNS)
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The stored events with all their request parameters."""
+    return event_table(spark, path).read()
 
 
-def load_events(spark: SparkSession, events: DataFrame, path: str) -> list:
+def load_events(spark: SparkSession, events: DataFrame, path: str, marks: dict | None = None) -> list:
     """Merge ``events`` into the store at ``path``; returns the touched days.
 
-    When the store exists, the merged rows are checkpointed into the shared
-    checkpoint folder before the touched partitions are overwritten, since
-    they are read from them.
+    Rows are dealt out by time, which the merge can use as it is, so they move
+    once; each task then writes one stretch of time.
     """
-    new = store_rows(events).persist(StorageLevel.MEMORY_AND_DISK)  # read for its days, then merged
+    table = event_table(spark, path)
+    new = store_rows(events).persist(StorageLevel.MEMORY_AND_DISK)  # read for its days and times, then merged
     try:
-        return _merge_into(spark, new, path)
+        days = sorted(r[0] for r in new.select("day").distinct().collect())
+        if days:
+            rows = new.unionByName(table.read(days)).repartitionByRange("access_time")
+            table.replace(merge_events(rows).sortWithinPartitions("day", "access_time"), days, marks)
+        return days
     finally:
         new.unpersist()
 
 
-def _merge_into(spark: SparkSession, new: DataFrame, path: str) -> list:
-    days = [r[0] for r in new.select("day").distinct().collect()]
-    if not days:
-        return []
-    if _exists(spark, path):
-        stored = read_store(spark, path).where(F.col("day").isin(days))
-        merged = materialize(merge_events(new.unionByName(stored)))
-    else:
-        merged = merge_events(new)
-    # Rebalancing on the day lets adaptive execution write few files for a
-    # small day and still split a large day over many tasks.
-    (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
-    return sorted(days)
-
-
 def scan_events(spark: SparkSession, path: str, start_ms: int, end_ms: int) -> DataFrame:
     """Stored events with ``start_ms <= access_time < end_ms``.
 
     The bounds become a filter on the ``day`` partition column, so only the
-    days of the window are listed and read, and a time filter that Parquet
-    applies to its row groups.
+    days of the window are read, and a time filter that Parquet applies to its
+    row groups.
     """
     df = read_store(spark, path)
     if start_ms < end_ms:

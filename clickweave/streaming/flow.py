@@ -1,12 +1,14 @@
 """Continuously updated traffic counters from the beacon stream.
 
-Spark cannot count distinct values in a stream, nor chain two aggregations
-in update mode.  So the stream is aggregated, in the state store, to the
-(day, location, visitor, session) grain with three counters; each
-micro-batch upserts those absolute values into a day-partitioned grain table
-(a replay writes the same values) and rolls the touched days up to the
-three location levels.  A late event updates only its own day.  State is
-kept without expiry, as the measures are cumulative per day.
+Every measure is kept by differences, so that a micro-batch costs what its own
+records cost, however much traffic its days already hold.  The state store
+counts the events of each place, of each visitor there and of each session
+there.  A visitor or session met for the first time adds one to the place's
+count; a session that grows beyond its only event takes one off the one-event
+sessions.  The differences of a batch are added to a small table of totals in
+one commit, which also names the batch: a batch replayed after a failure is not
+added again.  A late event changes only its own day.  State is kept without
+expiry, as the measures are cumulative per day.
 """
 
 from __future__ import annotations
@@ -14,53 +16,105 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from clickweave.operators import dimensions, flow, geo
+from clickweave.operators import flow, geo
 from clickweave.plans.ingest import range_index
-from clickweave.runtime import configure, materialize, work_dir
-from clickweave.sinks.partitions import overwrite_partitions, path_exists, read_or_empty, upsert_partitions
+from clickweave.runtime import configure, work_dir
+from clickweave.sinks.partitions import overwrite_partitions, read_or_empty
+from clickweave.sinks.star import StarSchema
+from clickweave.sinks.versioned import VersionedTable
 from clickweave.sources import tables
 from clickweave.streaming import runner, sources
 from clickweave.streaming.etl import accepted_stream_events
 
-GRAIN_KEY = ["day", "country", "province", "city", "uid", "sid"]
-GRAIN_SCHEMA = StructType(
-    [StructField("day", DateType())]
-    + [StructField(c, StringType()) for c in GRAIN_KEY[1:]]
-    + [StructField(c, LongType()) for c in ("events", "launches", "page_views")]
-)
-FLOW_SCHEMA = StructType(
-    [StructField("day", DateType())]
-    + [StructField(c, StringType()) for c in ("country", "province", "city")]
+PLACE = ["day", "level", "country", "province", "city"]
+TOTALS_SCHEMA = StructType(
+    [StructField("day", DateType()), StructField("level", IntegerType())]
+    + [StructField(c, StringType()) for c in PLACE[2:]]
     + [StructField(c, LongType()) for c in flow.MEASURES]
 )
+DAY_MS = 86_400_000
+
+
+def counted(events: DataFrame) -> DataFrame:
+    """The running counts of each place (``kind`` all), and of each visitor
+    (uid) and session (sid) there, for a stateful query.
+
+    ``first``, ``last`` and ``arrivals`` are the least, the greatest and the sum
+    of the times, counted from the event's day, of the batches that brought the
+    events.  All events of a batch share its time.
+    """
+    who = F.array(*[F.struct(F.lit(kind).alias("kind"), id.alias("id")) for kind, id in (
+        ("all", F.lit("")), ("uid", F.col("uid")), ("sid", F.col("sid")))])
+    arrived = F.unix_millis(F.current_timestamp()) - F.unix_date("day").cast("long") * DAY_MS
+    rows = flow.at_levels(events, "uid", "sid", "en").select(*PLACE, "en", F.inline(who)).where(F.col("id").isNotNull())
+    return rows.withColumn("arrived", arrived).groupBy(*PLACE, "kind", "id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("en") == "e_l").alias("launches"),
+        F.count_if(F.col("en") == "e_pv").alias("page_views"),
+        F.min("arrived").alias("first"), F.max("arrived").alias("last"), F.try_sum("arrived").alias("arrivals"))
+
+
+def differences(changed: DataFrame) -> DataFrame:
+    """What the changed counts of one batch add to each place's measures.
+
+    ``nu`` and ``pv`` are totals, the others differences.  A count is new if all
+    its events came with the last batch, and stood at one before if all but one did.
+    """
+    kind, n = F.col("kind"), F.col("events")
+    new = F.col("first") == F.col("last")
+    was_one = ~new & F.coalesce(F.col("arrivals") - F.col("first") == (n - 1) * F.col("last"), F.lit(False))
+    return changed.groupBy(*PLACE).agg(
+        F.max(F.when(kind == "all", F.col("launches"))).alias("nu"),
+        F.count_if((kind == "uid") & new).alias("uv"),
+        F.max(F.when(kind == "all", F.col("page_views"))).alias("pv"),
+        F.count_if((kind == "sid") & new).alias("sn"),
+        F.sum(F.when(kind == "sid", (n == 1).cast("long") - was_one.cast("long")).otherwise(0)).alias("on"))
+
+
+def apply_differences(totals: VersionedTable, changed: DataFrame, batch_id: int) -> list:
+    """Add one batch to the totals, unless that has been done; returns the days
+    that it touches."""
+    days = {r["day"]: r["last"] for r in changed.groupBy("day").agg(
+        F.max(F.col("last") + F.unix_date("day").cast("long") * DAY_MS).alias("last")).collect()}
+    marks = totals.current().marks
+    if not days or marks.get("batch_id", -1) >= batch_id:
+        return sorted(days)
+    arrived = max(days.values())
+    if arrived <= marks.get("arrived", 0):
+        raise RuntimeError("the clock went back since the last batch, so new visitors cannot be told from known ones")
+    both = totals.read(list(days)).unionByName(differences(changed))
+    sums = {"nu": F.max, "pv": F.max}  # totals that only grow
+    merged = both.groupBy(*PLACE).agg(*[sums.get(m, F.sum)(m).alias(m) for m in flow.MEASURES])
+    totals.replace(merged.coalesce(1), list(days), {"batch_id": batch_id, "arrived": arrived})
+    return sorted(days)
+
+
+def traffic(totals: VersionedTable, days: list | None = None) -> DataFrame:
+    return totals.read(days).select(*flow.KEY, *flow.MEASURES)
+
+
+def totals_table(spark: SparkSession, base: str) -> VersionedTable:
+    return VersionedTable(spark, f"{base}/flow", TOTALS_SCHEMA)
 
 
 def start_location_flow(spark: SparkSession, records: DataFrame, index: geo.RangeIndex, base: str,
                         on_refresh=None, trigger: str = runner.FLOW_TRIGGER):
-    """Start the traffic query; ``on_refresh(flow_rows, batch_id)`` receives
-    the refreshed rows of the touched days after each batch."""
-    grain = flow.session_grain(accepted_stream_events(records, index))
-    grain_path, flow_path = f"{base}/grain", f"{base}/flow"
+    """Start the traffic query; ``on_refresh(flow_rows, days)`` receives the
+    current rows of the touched days after each batch."""
+    counts, totals = counted(accepted_stream_events(records, index)), totals_table(spark, base)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)  # the stateful plan runs once
-        refreshed = None
         try:
-            touched = upsert_partitions(spark, changed, grain_path, GRAIN_KEY, "day", GRAIN_SCHEMA)
-            if touched is None:
-                return
-            refreshed = flow.rollup_grain(touched).persist(StorageLevel.MEMORY_AND_DISK)
-            overwrite_partitions(refreshed, flow_path, ["day"])
-            if on_refresh is not None:
-                on_refresh(refreshed, batch_id)
+            days = apply_differences(totals, changed, batch_id)
+            if days and on_refresh is not None:
+                on_refresh(traffic(totals, days), days)
         finally:
             changed.unpersist()
-            if refreshed is not None:
-                refreshed.unpersist()
 
-    return (grain.writeStream.outputMode("update").foreachBatch(write)
+    return (counts.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=trigger).start())
 
 
@@ -69,53 +123,7 @@ def stream_location_flow(spark: SparkSession, root: str, base: str | None = None
     configure(spark)
     base = base or work_dir(spark, "stream_location_flow")
     runner.drain(start_location_flow(spark, sources.topic_stream(spark, root), range_index(spark, root), base))
-    return read_or_empty(spark, f"{base}/flow", FLOW_SCHEMA)
-
-
-class StarPublisher:
-    """Per batch: add new dimension members, then insert or overwrite the fact
-    rows of the refreshed keys.  The fact is partitioned by ``created``."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.dd_path = f"{base}/dimension_date"
-        self.dl_path = f"{base}/dimension_location"
-        self.fact_path = f"{base}/stats_location_flow"
-
-    def seed(self, dim_date: DataFrame, dim_location: DataFrame, fact: DataFrame) -> None:
-        """Start from tables published earlier.  A restarted stream goes on from
-        its own: the fact is written last, so where it is complete all are."""
-        if path_exists(self.spark, f"{self.fact_path}/_SUCCESS"):
-            return
-        dim_date.write.mode("overwrite").parquet(self.dd_path)
-        dim_location.write.mode("overwrite").parquet(self.dl_path)
-        fact.write.mode("overwrite").partitionBy("created").parquet(self.fact_path)
-
-    def _extended(self, path: str, new_members, members: DataFrame) -> DataFrame:
-        """The dimension at ``path`` after appending the members it lacks.
-        Published members are never rewritten, so no failure can lose an id."""
-        current = self.spark.read.parquet(path)
-        new = new_members(current, members)
-        if new.isEmpty():
-            return current
-        typed = new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema])
-        typed.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def __call__(self, refreshed: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        dd = self._extended(self.dd_path, dimensions.new_dates, dimensions.date_dimension(refreshed))
-        dl = self._extended(self.dl_path, dimensions.new_locations, dimensions.location_members(refreshed))
-        updates = dimensions.flow_fact(refreshed, dd, dl)
-        days = [r[0] for r in updates.select("created").distinct().collect()]
-        current = spark.read.parquet(self.fact_path).where(F.col("created").isin(days))
-        merged = materialize(dimensions.upsert_fact(current, updates))
-        overwrite_partitions(merged, self.fact_path, ["created"])
-
-    def fact(self) -> DataFrame:
-        spark = self.spark
-        return dimensions.fact_with_names(spark.read.parquet(self.fact_path),
-                                          spark.read.parquet(self.dd_path), spark.read.parquet(self.dl_path))
+    return traffic(totals_table(spark, base))
 
 
 def publish_flow_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -123,13 +131,10 @@ def publish_flow_stream(spark: SparkSession, root: str, base: str | None = None)
     five seconds; returns the final fact with natural keys."""
     configure(spark)
     base = base or work_dir(spark, "publish_flow_stream")
-    pub = StarPublisher(spark, f"{base}/published")
-    pub.seed(tables.read_table(spark, root, "dimension_date"),
-             tables.read_table(spark, root, "dimension_location"),
-             tables.read_table(spark, root, "stats_location_flow"))
-    q = start_location_flow(spark, sources.topic_stream(spark, root), range_index(spark, root), base, on_refresh=pub)
-    runner.drain(q)
-    return pub.fact()
+    star = StarSchema(spark, f"{base}/published")
+    star.seed(*(tables.read_table(spark, root, name) for name in star.TABLES))
+    runner.drain(start_location_flow(spark, sources.topic_stream(spark, root), range_index(spark, root), base, on_refresh=star.publish))
+    return star.fact_with_names()
 
 
 def stream_daily_new_users(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

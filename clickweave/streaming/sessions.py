@@ -6,9 +6,9 @@ that end at midnight UTC, partitioned by day.  A batch's accepted events become
 points (visitor, time, events, page views) and are merged, as intervals, with
 the pieces of their own days: ordered by start, an item opens a new piece when
 it starts more than the gap after every earlier item ended.  Other days stay
-untouched.  Readers join the pieces that meet at midnight.  Every row of a
-rewritten day carries the batch id, so a batch replayed after a failure skips
-the days it already wrote.
+untouched.  Readers join the pieces that meet at midnight.  A batch's days change
+in one commit that names the batch, so a batch replayed after a failure is not
+merged twice.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from clickweave.functions.time import utc_day
 from clickweave.operators import parse
 from clickweave.operators.sessions import IDLE_GAP_MS
-from clickweave.runtime import configure, materialize, work_dir
-from clickweave.sinks.partitions import overwrite_partitions, read_or_empty
+from clickweave.runtime import configure, work_dir
+from clickweave.sinks.versioned import VersionedTable
 from clickweave.streaming import runner, sources
 
 DAY_MS = 86_400_000
@@ -32,7 +32,6 @@ PIECE_SCHEMA = StructType([
     StructField("session_end", LongType()),
     StructField("events", LongType()),
     StructField("page_views", LongType()),
-    StructField("batch_id", LongType()),
     StructField("day", DateType()),
 ])
 SESSION_COLUMNS = ("uid", "session_start", "session_end", "events", "page_views")
@@ -55,6 +54,8 @@ def merge_intervals(items: DataFrame, gap_ms: int = IDLE_GAP_MS, key: tuple[str,
 
 
 def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_MS):
+    table = VersionedTable(spark, path, PIECE_SCHEMA)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = parse.accepted(parse.classify_lines(batch))
         points = ok.groupBy("uid", "access_time").agg(
@@ -65,19 +66,10 @@ def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_
             "events", "page_views", utc_day(F.col("access_time")).alias("day"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = {r[0] for r in points.select("day").distinct().collect()}
-            if not touched:
-                return
-            stored = read_or_empty(spark, path, PIECE_SCHEMA).where(F.col("day").isin(list(touched)))
-            done = {r[0] for r in stored.groupBy("day").agg(F.max("batch_id").alias("b"))
-                    .where(F.col("b") >= batch_id).collect()}
-            todo = sorted(touched - done)
-            if not todo:
-                return
-            items = stored.drop("batch_id").unionByName(points).where(F.col("day").isin(todo))
-            merged = merge_intervals(items, gap_ms, ("uid", "day")).withColumn(
-                "batch_id", F.lit(batch_id).cast("long"))
-            overwrite_partitions(materialize(merged).hint("rebalance", "day"), path, ["day"])
+            days = [r[0] for r in points.select("day").distinct().collect()]
+            if days and table.current().marks.get("batch_id", -1) < batch_id:
+                merged = merge_intervals(table.read(days).unionByName(points), gap_ms, ("uid", "day"))
+                table.replace(merged.hint("rebalance", "day"), days, {"batch_id": batch_id})
         finally:
             points.unpersist()
 
@@ -87,7 +79,7 @@ def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_
 def read_sessions(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
     """Whole sessions.  Only pieces within the gap of midnight can go on in the
     day beside theirs, a few per visitor and day; all others are complete."""
-    pieces = read_or_empty(spark, path, PIECE_SCHEMA)
+    pieces = VersionedTable(spark, path, PIECE_SCHEMA).read()
     midnight = F.unix_date("day").cast("long") * DAY_MS
     at_edge = (F.col("session_start") - midnight <= gap_ms) | (midnight + DAY_MS - F.col("session_end") <= gap_ms)
     joined = merge_intervals(pieces.where(at_edge), gap_ms)

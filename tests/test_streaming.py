@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from clickweave.operators import flow, parse
+from clickweave.operators import flow, parse, store
 from clickweave.streaming import carts as stream_carts
 from clickweave.streaming import etl as stream_etl
 from clickweave.streaming import flow as stream_flow
@@ -80,7 +80,7 @@ def test_etl_outputs_partition_the_records(spark, small_root, scratch):
     assert events.count() == expected
     audit = spark.read.parquet(paths.audit).agg(F.sum("input_records"), F.sum("rejected")).first()
     assert audit[0] == len(topic) and audit[1] == rejects.count()
-    stored = spark.read.parquet(paths.store)
+    stored = store.read_store(spark, paths.store)
     distinct = events.select("access_time", "uid", "en").distinct().count()
     assert stored.count() == distinct
 
