@@ -22,7 +22,7 @@ IDLE_GAP_MS = 120_000
 CHUNK_MS = 3_600_000
 
 
-def _seconds_between(first: Column, last: Column) -> Column:
+def seconds_between(first: Column, last: Column) -> Column:
     return F.floor((last - first) / F.lit(1000)).cast("long")
 
 
@@ -44,7 +44,7 @@ def session_summary(events: DataFrame) -> DataFrame:
     at = F.col("access_time")
     return ev.groupBy("sid").agg(
         F.min_by(F.struct("country", "province", "city"), F.struct(at, F.col("row_key"))).alias("_loc"),
-        _seconds_between(F.min(at), F.max(at)).alias("visit_length"),
+        seconds_between(F.min(at), F.max(at)).alias("visit_length"),
         F.count_if(F.col("en") == "e_pv").alias("step_length"),
         _ordered_values((F.col("en") == "e_s") & not_blank(F.col("kw")), at, F.col("kw")).alias("keywords"),
         _ordered_values((F.col("en") == "e_ad") & not_blank(F.col("gid")), at, F.col("gid")).alias("goods_ids"),
@@ -59,7 +59,7 @@ def session_lengths(events: DataFrame, *by: str) -> DataFrame:
     of ``by``: a session that spans several values is cut at their bounds."""
     at = F.col("access_time")
     return events.where(F.col("sid").isNotNull()).groupBy(*by, "sid").agg(
-        _seconds_between(F.min(at), F.max(at)).alias("visit_length"),
+        seconds_between(F.min(at), F.max(at)).alias("visit_length"),
         F.count_if(F.col("en") == "e_pv").alias("step_length"))
 
 
@@ -104,15 +104,16 @@ def aggr_stat(sessions: DataFrame, *by: str) -> DataFrame:
     return counts.select(*cols)
 
 
-def session_averages(sessions: DataFrame) -> DataFrame:
-    agg = sessions.agg(
+def session_averages(sessions: DataFrame, *by: str) -> DataFrame:
+    """Mean duration and depth, overall or per value of ``by``."""
+    agg = sessions.groupBy(*by).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum("visit_length").alias("_v"),
         F.sum("step_length").alias("_s"),
     )
     d = F.col("sessions")
     return agg.select(
-        d,
+        *by, d,
         half_up_ratio(F.coalesce(F.col("_v"), F.lit(0)), d).alias("avg_visit_length"),
         half_up_ratio(F.coalesce(F.col("_s"), F.lit(0)), d).alias("avg_step_length"),
     )
@@ -178,6 +179,6 @@ def idle_sessions(events: DataFrame, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
     s = sessionize(events, gap_ms)
     at = F.col("access_time")
     return s.groupBy("session_id").agg(
-        _seconds_between(F.min(at), F.max(at)).alias("visit_length"),
+        seconds_between(F.min(at), F.max(at)).alias("visit_length"),
         F.count_if(F.col("en") == "e_pv").alias("step_length"),
     )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from clickweave.operators import audience, products, sessions, store, tasks
-from clickweave.runtime import configure, work_dir
+from clickweave.operators import audience, panes, products, sessions, store, tasks
+from clickweave.runtime import configure, materialize, work_dir
 from clickweave.sinks import task_results
 from clickweave.sources import tables
 
@@ -247,18 +247,20 @@ def run_all_task_reports(spark: SparkSession, root: str, target: str | None = No
                          store_path: str | None = None) -> DataFrame:
     """Run the reports of every usable task; list unusable tasks as
     ``invalid_task`` rows with nothing written.  Events come from ``event_log``
-    or from the event store at ``store_path``."""
+    or from the event store at ``store_path`` and are read once for all tasks."""
     configure(spark)
     target = target or work_dir(spark, "task_reports")
     windows = task_windows(spark, root).collect()
-    out = []
-    for w in sorted(windows, key=lambda r: r["task_id"]):
-        if w["valid"]:
-            task = tasks.TaskRange(int(w["task_id"]), int(w["start_ms"]), int(w["end_ms"]))
-            out += write_task_reports(spark, root, task, target, store_path)
-        else:
-            out.append((int(w["task_id"]), "invalid_task", 0))
-    return spark.createDataFrame(out, RUN_SCHEMA)
+    usable = [tasks.TaskRange(int(w["task_id"]), int(w["start_ms"]), int(w["end_ms"])) for w in windows if w["valid"]]
+    cut = panes.panes_of(usable)
+    events = tables.read_event_log(spark, root) if store_path is None else store.read_store(spark, store_path)
+    summaries = materialize(panes.summarise(spark, events, cut))
+    out = [(int(w["task_id"]), "invalid_task", 0) for w in windows if not w["valid"]]
+    for name, report in panes.reports(spark, summaries, usable, cut, _goods(spark, root)).items():
+        rows = task_results.replace_task_results(report, f"{target}/{name}", [t.task_id for t in usable])
+        if name in WRITTEN_TABLES:
+            out += [(t.task_id, name, rows.get(t.task_id, 0)) for t in usable]
+    return spark.createDataFrame(sorted(out), RUN_SCHEMA)
 
 
 def replace_task_result(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from clickweave.runtime import materialize
+from clickweave.sinks.partitions import replace_partitions
+
 
 def task_folder(target: str, task_id: int) -> str:
     return f"{target.rstrip('/')}/task_id={int(task_id)}"
@@ -24,6 +27,14 @@ def replace_task_result(df: DataFrame, target: str, task_id: int) -> str:
     return path
 
 
+def replace_task_results(df: DataFrame, target: str, task_ids: list[int]) -> dict[int, int]:
+    """Replace the folders of several tasks with their rows of ``df``, also where
+    there are none; returns the number of rows by task."""
+    report = materialize(df)
+    replace_partitions(report, target, "task_id", task_ids)
+    return {int(task): rows for task, rows in report.groupBy("task_id").count().collect()}
+
+
 def result_schema(df: DataFrame) -> StructType:
     fields = [f for f in df.schema.fields if f.name != "task_id"]
     return StructType([StructField("task_id", LongType(), False), *fields])
