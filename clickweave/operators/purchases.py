@@ -103,27 +103,28 @@ def campaign(url: Column) -> Column:
     return lower_ascii(F.regexp_extract(query, r"(?:\A|&)utm_source(?:=([^&]*))?(?:&|\z)", 1))
 
 
-def channel_attribution(events: DataFrame) -> DataFrame:
+def channel_attribution(events: DataFrame, *by: str) -> DataFrame:
     """Per outside source: page views it brought, their visitors, and the
     orders and payments that followed it.
 
     A page view's source is its campaign, or else the host that referred to it,
     unless that is one of the shop's own.  Orders and payments go to the
-    visitor's latest source, or to '' without one.
+    visitor's latest source, or to '' without one.  ``by`` names columns to
+    report separately by, such as ``day``; a credit may come from another day.
     """
     en = F.col("en")
     views = events.where(en == "e_pv")
     own = views.select(url_host(F.col("url")).alias("_referrer")).distinct().withColumn("_own", F.lit(True))
     steps = events.where(en.isin("e_pv", "e_ord", "e_pay")).select(
-        "uid", "access_time", "row_key", "en",
+        *by, "uid", "access_time", "row_key", "en",
         F.when(en == "e_pv", F.coalesce(campaign(F.col("url")), F.lit(""))).alias("_campaign"),
         F.when(en == "e_pv", url_host(F.col("ref"))).alias("_referrer"))
     outside = F.when(F.col("_own").isNull() & (F.col("_referrer") != ""), F.col("_referrer"))
     steps = steps.join(own, "_referrer", "left").select(
-        "uid", "access_time", "row_key", "en",
+        *by, "uid", "access_time", "row_key", "en",
         F.when(F.col("_campaign") != "", F.col("_campaign")).otherwise(outside).alias("_visit"))
     steps = steps.where((en != "e_pv") | F.col("_visit").isNotNull())
     credited = with_latest(steps, "uid", F.col("_visit"), "_latest")
-    return credited.groupBy(F.coalesce("_visit", "_latest", F.lit("")).alias("source")).agg(
+    return credited.groupBy(*by, F.coalesce("_visit", "_latest", F.lit("")).alias("source")).agg(
         F.count_if(en == "e_pv").alias("visits"), F.count_distinct(F.when(en == "e_pv", F.col("uid"))).alias("visitors"),
         F.count_if(en == "e_ord").alias("orders"), F.count_if(en == "e_pay").alias("payments"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.operators import audience, history, parse, sessions
+from clickweave.operators import audience, history, parse, sessions, visitors
 from clickweave.runtime import configure, work_dir
 from clickweave.sources import tables
 
@@ -94,6 +94,15 @@ def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.visitor_retention(_history(spark, root))
 
 
+def active_visitors(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Distinct visitors of each day, and of the 7 and 30 days up to it.  The
+    visitor log is kept under ``path``, where later days can be recorded alone."""
+    configure(spark)
+    log = visitors.VisitorLog(spark, path or work_dir(spark, "visitor_log"))
+    log.record(_history(spark, root))
+    return log.active_visitors()
+
+
 # DuckDB statements of what the visitor queries return, over the tables
 # registered as views under their names.
 
