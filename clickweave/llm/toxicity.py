@@ -14,6 +14,7 @@ and hardly ever in clean ones; the words that hold them are the insults.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 import random
@@ -43,8 +44,9 @@ CLEAN_WORDS, HARD_WORDS, ROUNDS = 4_000, 1_500, 3
 
 #: Weight of one step between letters, and the widest step.
 DECAY, REACH = 0.6, 3
-#: Letters told apart; the last code stands for all others. 0 is no letter.
-LETTERS = 62
+#: Codes of letters: the commonest have their own, all others share the last ones.
+#: 0 is no letter.
+LETTERS, SHARED = 77, 16
 #: Longer words are scored in overlapping windows.
 WINDOW = 32
 #: Characters of text scored at once within a task.
@@ -54,22 +56,30 @@ PUNCTUATION = string.punctuation + "«»“”…¿¡"
 EDGE_START, EDGE_END = "\x02", "\x03"
 
 
+@functools.cache
+def alphabetic() -> np.ndarray:
+    """Which characters below U+3000 are letters; all from there on count as such."""
+    return np.array([chr(point).isalpha() for point in range(0x3000)])
+
+
+def shared_codes(points: np.ndarray) -> np.ndarray:
+    """One of the shared codes for each character, spread by a hash."""
+    return (LETTERS - SHARED + 1 + (points.astype(np.uint64) * np.uint64(2_654_435_761) >> np.uint64(16)) % np.uint64(SHARED)).astype(np.int32)
+
+
 class Subsequences:
     """Weighted three-letter subsequences of words over an alphabet."""
 
     def __init__(self, letters: str):
         self.size = LETTERS + 1
-        self.codes = np.zeros(0x3000, np.int32)
-        for point in range(len(self.codes)):
-            if chr(point).isalpha():
-                self.codes[point] = LETTERS
-        for code, letter in enumerate([EDGE_START, EDGE_END, *letters][:LETTERS - 1], 1):
+        self.codes = np.where(alphabetic(), shared_codes(np.arange(0x3000)), 0)
+        for code, letter in enumerate([EDGE_START, EDGE_END, *letters][:LETTERS - SHARED], 1):
             self.codes[ord(letter)] = code
 
     def matrix(self, words: list[str]) -> np.ndarray:
         """Codes of the words, one per row, each between two edge marks."""
         points = np.frombuffer("".join(f"{EDGE_START}{w}{EDGE_END}" for w in words).encode("utf-32-le", "surrogatepass"), "<u4")
-        codes = np.where(points < len(self.codes), self.codes[np.minimum(points, len(self.codes) - 1)], LETTERS)
+        codes = np.where(points < len(self.codes), self.codes[np.minimum(points, len(self.codes) - 1)], shared_codes(points))
         size = np.fromiter(map(len, words), np.int64, len(words)) + 2
         rows = np.zeros((len(words), int(size.max()) + 2 * REACH), np.int32)
         rows[np.repeat(np.arange(len(words)), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)] = codes
@@ -134,7 +144,7 @@ class Classifier:
             word = word.strip(PUNCTUATION)
             forms = [word] if word.isalpha() else [word, "".join(filter(str.isalpha, word))]
             for form in forms:
-                cut = [form[at:at + WINDOW] for at in range(0, max(1, len(form) - WINDOW // 2), WINDOW // 2)]
+                cut = windows(form)
                 parts += cut
                 of += [i] * len(cut)
         order = np.argsort(np.fromiter(map(len, parts), np.int64, len(parts)), kind="stable")
@@ -162,9 +172,14 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(math.log(THRESHOLD / (1 - THRESHOLD)) + 12 * (best.astype(float) - self.middle), -50, 50)))
 
 
+def windows(word: str) -> list[str]:
+    """A long word, or a sentence written without blanks, in overlapping parts."""
+    return [word[at:at + WINDOW] for at in range(0, max(1, len(word) - WINDOW // 2), WINDOW // 2)]
+
+
 def words_in(text: str) -> set[str]:
-    """Different words in lower case, without punctuation around them."""
-    return {w.strip(PUNCTUATION) for w in re.split("[ \t-\r]+", text.lower())} - {""}
+    """Different words in lower case, without punctuation around them, long ones in parts."""
+    return {part for w in re.split("[ \t-\r]+", text.lower()) for part in windows(w.strip(PUNCTUATION))} - {""}
 
 
 def without_copies(documents: list[tuple[set[str], bool]]) -> list[tuple[set[str], bool]]:
@@ -183,7 +198,7 @@ def without_copies(documents: list[tuple[set[str], bool]]) -> list[tuple[set[str
 
 def strings_of(word: str) -> set[str]:
     """Strings of 4 to 6 characters, with marks for the edges of the word."""
-    marked = f"^{word[:WINDOW]}$"
+    marked = f"^{word}$"
     return {marked[i:i + n] for n in (4, 5, 6) for i in range(len(marked) - n + 1)}
 
 
@@ -245,7 +260,7 @@ def fit(texts: list[str], toxic: list[bool]) -> Classifier:
     worst, good = ([words for words, bad in known if bad is side] for side in (True, False))
     clean = set().union(*good)
     common = Counter(itertools.chain.from_iterable(set().union(*worst, clean))).most_common()
-    letters = "".join(c for c, _ in common if c.isalpha() and ord(c) < 0x3000)[:LETTERS - 3]
+    letters = "".join(c for c, _ in common if c.isalpha() and ord(c) < 0x3000)[:LETTERS - SHARED - 2]
     telling = telling_strings(worst, good)
     bad = sorted(w for w in set().union(*worst) - clean if strings_of(w) & telling)
     if not bad:

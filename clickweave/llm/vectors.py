@@ -7,7 +7,9 @@ reaches at least.  A second scan computes exact scores, in the order of the
 upper bounds, and ends for a query where no bound reaches its k-th score.
 
 Queries are taken in blocks of bounded size that are sent to all tasks; every
-block is searched against all vectors.
+block is searched against all vectors.  Vectors with extremely large components
+have no cells: they are scored exactly with every query, and as queries with
+every vector.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -26,30 +29,37 @@ from clickweave.sources.tables import read_table
 K = 5
 #: Components are multiplied by this and rounded down, so scores are whole numbers.
 SCALE = 256
-#: About how many queries are searched at once.
-BLOCK_QUERIES = 8_000
+#: About how many queries, and bytes of them, are searched at once.
+BLOCK_QUERIES, BLOCK_BYTES = 8_000, 32_000_000
 #: Vectors and queries compared at once within a task.
 ROWS, COLUMNS = 4_096, 512
-#: Magnitude beyond which components no longer give exact scores.
+#: Magnitude from which on whole components get no cells, so that bounds are exact.
 LARGEST = 1 << 24
+#: Magnitude from which on whole components do not fit their type.
+TOO_LARGE = 1 << 62
 
 
 def build_index(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``id``, ``exact`` (whole components), ``cells`` and ``width`` of every
     vector that takes part.
 
-    Null vectors, empty ones and vectors with null, non-finite or extremely
-    large components do not take part, nor do rows without a key.  The cell
-    width follows from the range of all components.
+    Null vectors, empty ones and vectors with null or non-finite components do
+    not take part, nor do rows without a key.  The cell width follows from the
+    range of all components; vectors with a component of ``LARGEST`` or more have
+    no cells.  Components beyond the range of a long are an error.
     """
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE))
-    fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) * SCALE < LARGEST))
+    def whole(x):
+        scaled = x.cast("double") * SCALE
+        return F.when(F.abs(scaled) < TOO_LARGE, F.floor(scaled)).otherwise(F.raise_error(F.lit("a vector's component is too large to score")).cast("long"))
+
+    fine = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     part = (vectors.where(F.col(key).isNotNull() & (F.size(vector) > 0) & F.coalesce(fine, F.lit(False)))
-            .select(F.col(key).cast("long").alias("id"), whole.cast("array<long>").alias("exact")))
+            .select(F.col(key).cast("long").alias("id"), F.transform(vector, whole).cast("array<long>").alias("exact")))
     part = stored(part, "whole_vectors")
-    most = part.agg(F.max(F.greatest(F.abs(F.array_max("exact")), F.abs(F.array_min("exact"))))).first()[0] or 0
+    top = F.greatest(F.abs(F.array_max("exact")), F.abs(F.array_min("exact")))
+    most = part.agg(F.max(F.when(top < LARGEST, top))).first()[0] or 0
     width = most // 127 + 1
-    cells = F.transform("exact", lambda x: F.floor(x / width).cast("tinyint"))
+    cells = F.when(top < LARGEST, F.transform("exact", lambda x: F.floor(x / width).cast("tinyint")))
     return stored(part.select("id", "exact", cells.alias("cells"), F.lit(width).cast("long").alias("width")), "vector_index")
 
 
@@ -87,18 +97,52 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     Vectors are compared with queries of their own length.  ``queries`` are rows
     of an index; a query with fewer than ``k`` candidates gets all of them.
     """
-    blocks = queries.count() // BLOCK_QUERIES + 1
+    first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    size = queries.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("exact")) * 8, F.lit(0))).first()
+    blocks = max(size[0] // BLOCK_QUERIES, size[1] // BLOCK_BYTES) + 1
+    small, large = index.where("cells IS NOT NULL"), index.where("cells IS NULL")
+    any_large = not large.isEmpty()
     found = []
     for block in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "exact", "width").dropDuplicates(["id"]).toArrow()
-        if rows.num_rows:
-            found.append(nearest_of_block(index, rows.combine_chunks(), k))
+        rows = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).select("id", "exact", "width", "cells").dropDuplicates(["id"])
+        known = rows.where("cells IS NOT NULL").drop("cells").toArrow()
+        if known.num_rows:
+            found.append(nearest_of_block(small, known.combine_chunks(), k))
+        if any_large:
+            beyond = rows.where("cells IS NULL").drop("cells").toArrow()
+            found += [exact_scores(of, q.combine_chunks(), k) for of, q in ((large, known), (index, beyond)) if q.num_rows]
     if not found:
         return index.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return every
+    return every.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def exact_scores(index: DataFrame, rows: pa.Table, k: int) -> DataFrame:
+    """The ``k`` best vectors of each batch for each query, without bounds.
+    Products that might not fit a long are taken with unlimited numbers, and a
+    score that does not fit is an error."""
+    ids = rows["id"].to_numpy()
+    by_size = {m.shape[1]: (ids[of], m) for of, m in merged(rows["exact"].combine_chunks())}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(pc.sort_indices(batch.column(0)))  # ties go to the smaller id
+            own = batch.column(0).to_numpy()
+            for of, vectors in matrix(batch.column(1), np.int64):
+                query_ids, queries = by_size.get(vectors.shape[1], (ids[:0], vectors[:0]))
+                safe = float(np.abs(vectors).max()) * float(np.abs(queries).max(initial=0)) * vectors.shape[1] < TOO_LARGE
+                kind = np.int64 if safe else object
+                for i, query in zip(query_ids.tolist(), queries.astype(kind), strict=True):
+                    others = of[own[of] != i]
+                    got = vectors[own[of] != i].astype(kind) @ query
+                    best = np.argsort(-got, kind="stable")[:k]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(best), i)), pa.array(own[others[best]]), pa.array(got[best].tolist(), pa.int64())],
+                        names=["query_id", "vec_id", "score"])
+
+    return index.select("id", "exact").mapInArrow(run, "query_id long, vec_id long, score long")
 
 
 def nearest_of_block(index: DataFrame, rows: pa.Table, k: int) -> DataFrame:
@@ -163,9 +207,7 @@ def nearest_of_block(index: DataFrame, rows: pa.Table, k: int) -> DataFrame:
         kept = kept[got[kept] >= sure[i]]
         return np.full(len(kept), q.ids[i]), ids[kept], got[kept]
 
-    first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (index.select("id", "cells", "exact").mapInArrow(scores, "query_id long, vec_id long, score long")
-            .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    return index.select("id", "cells", "exact").mapInArrow(scores, "query_id long, vec_id long, score long")
 
 
 def dict_of(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> dict[int, np.ndarray]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+import xxhash
 
 from clickweave.llm import sharding
 
@@ -27,6 +28,22 @@ def test_few_slots_move_when_a_shard_leaves():
     assert sum(a != b for a, b in stayed) < 0.2 * len(stayed)
 
 
+def test_table_equals_a_plain_fill():
+    """Every shard lists all slots by preference; in turn, each takes its first free one."""
+    names, size = [f"s{i}" for i in (3, 1, 12, 7)], 31
+    lists = {}
+    for name in names:
+        start, step = xxhash.xxh64_intdigest(name, seed=1) % size, xxhash.xxh64_intdigest(name, seed=2) % (size - 1) + 1
+        lists[name] = [(start + turn * step) % size for turn in range(size)]
+    owner = {}
+    while len(owner) < size:
+        for name in sorted(names):
+            slot = next((s for s in lists[name] if s not in owner), None)
+            if slot is not None:
+                owner[slot] = name
+    assert [names[i] for i in sharding.lookup_table(names, size)] == [owner[s] for s in range(size)]
+
+
 @pytest.mark.parametrize(("names", "size"), [([], 7), (["a", "a"], 7), (["a"], 8), (["a", "b", "c"], 2)])
 def test_bad_tables_are_refused(names, size):
     with pytest.raises(ValueError):

@@ -3,6 +3,8 @@ the part of insults."""
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -68,3 +70,39 @@ def test_without_labels_nothing_is_toxic(spark):
     assert toxicity.sample_labelled(docs, docs.limit(0)).collect() == []
     assert toxicity.fit([], []).texts(pa.array(["some text", ""])).max() < 0.7
     assert len(toxicity.sample_labelled(docs, docs).collect()) == 1
+
+
+def test_kernel_equals_a_listing_of_subsequences():
+    """Each three letters at most three steps apart count 0.6 for each step."""
+    def listing(word):
+        marked, found = f"\x02{word}\x03", {}
+        for i, j, k in itertools.combinations(range(len(marked)), 3):
+            if j - i <= 3 and k - j <= 3 and all(c.isalpha() or c < " " for c in (marked[i], marked[j], marked[k])):
+                found.setdefault((marked[i], marked[j], marked[k]), []).append(0.6 ** (k - i))
+        return found, math.sqrt(1e-9 + sum(w * w for each in found.values() for w in each))
+
+    words = ["grobnik", "gro-bnik", "g.r.o.b", "robin", "a", "ab", "banana", "1234", "gr0bnik"]
+    got = toxicity.Subsequences("abcdefghijklmnopqrstuvwxyz").likeness(words, words)
+    for i, a in enumerate(words):
+        for j, b in enumerate(words):
+            (x, n), (y, m) = listing(a), listing(b)
+            assert got[i, j] == pytest.approx(sum(sum(x[s]) * sum(y[s]) for s in x.keys() & y.keys()) / n / m, rel=1e-4, abs=1e-5)
+
+
+def test_insults_late_in_words_and_in_other_scripts():
+    """Sentences of made-up characters without blanks, some with a made-up insult."""
+    draw = random.Random(6)
+    letters = [chr(0x4E00 + 37 * i) for i in range(60)]
+    insult = "\u9f8d\u9f9c\u9ece\u9ed1\u9f13\u9f3b"
+
+    def documents(n):
+        for i in range(n):
+            text = [draw.choice(letters) for _ in range(draw.randint(60, 200))]
+            if i % 4 == 0:
+                text[draw.randrange(40, len(text)):0] = insult
+            yield "".join(text), i % 4 == 0
+
+    model = toxicity.fit(*map(list, zip(*documents(700), strict=True)))
+    texts, toxic = zip(*documents(200), strict=True)
+    found = model.texts(pa.array(texts)) >= toxicity.THRESHOLD
+    assert found[np.array(toxic)].mean() > 0.9 and found[~np.array(toxic)].mean() < 0.05

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
+
 from clickweave.llm import vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, Width string"
@@ -47,6 +49,13 @@ def test_queries_in_several_blocks(spark, monkeypatch):
     check(spark, made_up_vectors(120))
 
 
+def test_very_large_components(spark):
+    rows = made_up_vectors(60, 2) + [(2000 + i, v, 1, "") for i, v in enumerate([[70_000.0, 0.0], [-1e7, 2.0], [1e7, 1.0], [65_536.0, -1.0], [0.0, 9e4]])]
+    check(spark, rows)
+    with pytest.raises(Exception, match="too large"):
+        vectors.build_index(spark.createDataFrame([(1, [1e30], 1, "")], SCHEMA))
+
+
 def test_fewer_candidates_than_asked_for(spark):
     check(spark, [(0, [1.0, 0.5], 1, ""), (3, [0.1, 9.0], 1, ""), (4, [1.0, 0.5], 1, "")])
 
