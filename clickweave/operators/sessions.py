@@ -63,6 +63,28 @@ def session_lengths(events: DataFrame, *by: str) -> DataFrame:
         F.count_if(F.col("en") == "e_pv").alias("step_length"))
 
 
+def landing_pages(events: DataFrame) -> DataFrame:
+    """Per page (a URL without query and fragment): views, visitors, sessions
+    that enter and leave the site there, and those whose only event it is.
+
+    Each session shrinks to its first and last page view before the pages are
+    counted.  A session that spans midnight stays whole.
+    """
+    en = F.col("en")
+    paged = events.withColumn("page", F.coalesce(F.regexp_extract("url", "^[^?#]*", 0), F.lit("")))
+    view = F.when(en == "e_pv", F.struct("access_time", "row_key", "page"))
+    ends = paged.where(F.col("sid").isNotNull()).groupBy("sid").agg(
+        F.min(view).alias("first"), F.max(view).alias("last"), F.count(F.lit(1)).alias("events")).where(F.col("first").isNotNull())
+    sides = F.array(
+        F.struct(F.col("first.page").alias("page"), F.lit(1).alias("entry"), F.lit(0).alias("exit"), (F.col("events") == 1).cast("int").alias("bounce")),
+        F.struct(F.col("last.page").alias("page"), F.lit(0).alias("entry"), F.lit(1).alias("exit"), F.lit(0).alias("bounce")))
+    turns = ends.select(F.inline(sides)).groupBy("page").agg(
+        F.sum("entry").alias("entries"), F.sum("exit").alias("exits"), F.sum("bounce").alias("bounces"))
+    views = paged.where(en == "e_pv").groupBy("page").agg(F.count(F.lit(1)).alias("views"), F.count_distinct("uid").alias("visitors"))
+    return views.join(turns, "page", "left").select(
+        "page", "views", "visitors", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("entries", "exits", "bounces")])
+
+
 def _in_bucket(col: Column, lo: int, hi: int | None) -> Column:
     return (col >= lo) if hi is None else col.between(lo, hi)
 

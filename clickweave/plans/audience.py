@@ -94,6 +94,12 @@ def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
     return history.visitor_retention(_history(spark, root))
 
 
+def landing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages by which visitors enter and leave, and which turn them away."""
+    configure(spark)
+    return sessions.landing_pages(_events(spark, root))
+
+
 def active_visitors(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Distinct visitors of each day, and of the 7 and 30 days up to it.  The
     visitor log is kept under ``path``, where later days can be recorded alone."""
@@ -156,3 +162,21 @@ g AS (SELECT *, sum(nw) OVER (PARTITION BY uid ORDER BY t ROWS UNBOUNDED PRECEDI
 SELECT row_key, uid, t AS access_time, uid || '_' || CAST(min(t) OVER (PARTITION BY uid, grp) AS VARCHAR) AS session_id
 FROM g
 """
+
+LANDING_PAGES_SQL = """
+WITH ev AS (
+    SELECT sid, uid, en, TRY_CAST(access_time AS BIGINT) AS t, row_key,
+           coalesce(regexp_extract(url, '^[^?#]*'), '') AS page
+    FROM event_log
+), s AS (
+    SELECT sid, count(*) AS n,
+           first(page ORDER BY t, row_key) FILTER (WHERE en = 'e_pv') AS entry,
+           last(page ORDER BY t, row_key) FILTER (WHERE en = 'e_pv') AS leave
+    FROM ev WHERE sid IS NOT NULL GROUP BY sid HAVING count(*) FILTER (WHERE en = 'e_pv') > 0
+), v AS (SELECT page, count(*) AS views, count(DISTINCT uid) AS visitors FROM ev WHERE en = 'e_pv' GROUP BY page)
+SELECT page, views, visitors,
+       (SELECT count(*) FROM s WHERE entry = page) AS entries,
+       (SELECT count(*) FROM s WHERE leave = page) AS exits,
+       (SELECT count(*) FROM s WHERE entry = page AND n = 1) AS bounces
+FROM v
+"""

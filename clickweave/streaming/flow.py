@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from clickweave.operators import flow, geo
+from clickweave.operators import flow, geo, parse
+from clickweave.operators.sessions import IDLE_GAP_MS
 from clickweave.plans.ingest import range_index
 from clickweave.runtime import configure, work_dir
 from clickweave.sinks.partitions import overwrite_partitions, read_or_empty
@@ -155,28 +156,48 @@ def stream_daily_new_users(spark: SparkSession, root: str, base: str | None = No
                          StructType([StructField("day", DateType()), StructField("nu", LongType())]))
 
 
-def stream_daily_uv(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Exact distinct visitors per day from the stream.
+def distinct_visitors(spark: SparkSession, visits: DataFrame, key: str, name: str, base: str) -> DataFrame:
+    """Exact distinct ``uid`` per ``key`` of a stream, as ``name``.
 
-    The state store lets each (day, uid) pair through once, so a batch only
-    stores how many new pairs each day got, in a folder owned by the batch id,
-    and a day's visitors are the sum over the batches.
+    The state store lets each (key, uid) pair through once, so a batch only
+    stores how many new pairs each key got, in a folder owned by the batch id,
+    and a key's visitors are the sum over the batches.
     """
-    configure(spark)
-    base = base or work_dir(spark, "stream_daily_uv")
-    ev = accepted_stream_events(sources.topic_stream(spark, root), range_index(spark, root))
-    pairs = ev.select("day", "uid").dropDuplicates(["day", "uid"])
-    uv_schema = StructType([StructField("day", DateType()), StructField("uv", LongType())])
+    pairs = visits.select(key, "uid").dropDuplicates([key, "uid"])
+    schema = StructType([visits.schema[key], StructField(name, LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy("day").agg(F.count(F.lit(1)).alias("uv"))
+        new = batch.groupBy(key).agg(F.count(F.lit(1)).alias(name))
         new.coalesce(1).write.mode("overwrite").parquet(f"{base}/new_visitors/batch_id={batch_id}")
 
     q = (pairs.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=runner.FLOW_TRIGGER).start())
     runner.drain(q)
-    new = read_or_empty(spark, f"{base}/new_visitors", uv_schema)
-    return new.groupBy("day").agg(F.sum("uv").alias("uv"))
+    return read_or_empty(spark, f"{base}/new_visitors", schema).groupBy(key).agg(F.sum(name).alias(name))
+
+
+def stream_daily_uv(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Exact distinct visitors per day from the stream."""
+    configure(spark)
+    ev = accepted_stream_events(sources.topic_stream(spark, root), range_index(spark, root))
+    return distinct_visitors(spark, ev, "day", "uv", base or work_dir(spark, "stream_daily_uv"))
+
+
+def minutes_online(events: DataFrame, idle_ms: int = IDLE_GAP_MS) -> DataFrame:
+    """``minute`` and ``uid`` for each full minute at which the visitor of an
+    event is on the site: from the event until the idle limit has passed."""
+    at, minute = F.col("access_time"), F.lit(60_000)
+    first, last = F.ceil(at / minute), F.floor((at + idle_ms) / minute)
+    online = F.explode(F.when(first <= last, F.sequence(first, last)))
+    return events.select("uid", online.alias("_minute")).select("uid", F.timestamp_seconds(F.col("_minute") * 60).alias("minute"))
+
+
+def stream_visitors_online(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Visitors on the site at each minute, current after every micro-batch.
+    Location plays no part, so events are only parsed."""
+    configure(spark)
+    events = parse.accepted(parse.classify_lines(sources.topic_stream(spark, root), observation="stream_online_lines"))
+    return distinct_visitors(spark, minutes_online(events), "minute", "visitors", base or work_dir(spark, "stream_visitors_online"))
 
 
 def stream_geo_miss_summary(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

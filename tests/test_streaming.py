@@ -206,3 +206,14 @@ def test_late_orders_and_additions(spark):
     folded = stream_carts.carts.open_carts(stream_carts.carts.fold_steps(df[0]).unionByName(df[1]))
     assert sorted(map(tuple, whole.collect())) == [("a", ["10"], 20, 20), ("b", ["8"], 51, 51)]
     assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_visitors_online_at_each_minute(spark, small_root, scratch):
+    root, deliver, topic = warehouse(small_root, scratch)
+    got = run_in_pieces(stream_flow.stream_visitors_online, spark, root, deliver, f"{scratch}/online")
+    online = {}
+    for r in batch_events(spark, topic).select("access_time", "uid").collect():
+        for minute in range(-(-r["access_time"] // 60_000), (r["access_time"] + 120_000) // 60_000 + 1):
+            online.setdefault(minute * 60, set()).add(r["uid"])
+    rows = got.select(F.unix_seconds("minute"), "visitors").collect()
+    assert {r[0]: r[1] for r in rows} == {minute: len(uids) for minute, uids in online.items()}
