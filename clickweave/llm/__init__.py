@@ -13,4 +13,7 @@ Each module holds one operator over whole tables, and the ready-made query
 - ``sharding``: balanced, stable placement of documents on shards
 - ``chat``: conversations as token sequences with a loss mask
 - ``vectors``: exact nearest vectors through a quantised scan
+- ``runs``: periodic runs of words, and texts without their repetitions
+- ``windows``: documents packed on the fly into sequences without padding
+- ``whitening``: embeddings turned into uncorrelated components
 """
