@@ -67,7 +67,8 @@ class StarSchema:
                 members = self.members(unknown.withColumnRenamed("calendar", "day"))
                 updates.unpersist()
                 updates = dimensions.flow_fact(flow, *members).persist(StorageLevel.MEMORY_AND_DISK)
-            self.fact.replace(dimensions.upsert_fact(self.fact.read(days), updates).coalesce(1 if days else 8), days)
+            fact = dimensions.upsert_fact(self.fact.read(days), updates)
+            self.fact.replace(fact.coalesce(1) if days else fact.hint("rebalance", "created"), days)
         finally:
             updates.unpersist()
 
