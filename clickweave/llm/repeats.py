@@ -8,12 +8,12 @@ whole corpus, so the strings are dealt out by content first:
 1. Every string is assigned to its anchor, the ``GRAM`` bytes in it with the
    smallest hash.  Strings that are equal have equal anchors.  Neighbouring
    strings mostly share one, so a document becomes a short list of segments.
-2. Anchors that occur once are done.  So are segments that repeat as a whole,
-   which is what copies consist of.
-3. What is left are segments that agree around an anchor and differ further
-   out.  Each anchor's segments meet in one task, which builds their suffix
-   array in two stages: only suffixes smaller than their successors are sorted,
-   the others follow from them by a scan over the buckets of first bytes.
+2. Anchors that occur once are done.  Of the others' segments, many are the same
+   by their hash, as copies consist of them; two of each are read.
+3. Each anchor's segments meet in one task, which builds their suffix array in
+   two stages: only suffixes smaller than their successors are sorted, the
+   others follow from them by a scan over the buckets of first bytes.  Common
+   prefixes of neighbours then tell which strings repeat.
 """
 
 from __future__ import annotations
@@ -69,15 +69,22 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return text[first], starts[first], np.diff(np.append(first, len(starts))), hashes[anchor[first]]
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The bytes of some texts at a time: the first text's number, the bytes,
-    and where each text begins and ends in them."""
+def blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The bytes of some texts at a time: the first text's number, how much of it
+    came before, the bytes, and where each text begins and ends in them.  A text
+    longer than a block comes in parts that share no string and miss none."""
     width = np.int64 if texts.type in (pa.large_string(), pa.large_binary()) else np.int32
     offsets = np.frombuffer(texts.buffers()[1], width)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data, at = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1)
-        yield at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
+        start, stop = int(offsets[at]), int(offsets[to])
+        if to > at + 1:
+            yield at, 0, data[start:stop], offsets[at:to + 1] - start
+        else:
+            for cut in range(start, max(start, stop - LENGTH) + 1, BLOCK_BYTES):
+                part = data[cut:min(stop, cut + BLOCK_BYTES + LENGTH - 1)]
+                yield at, cut - start, part, np.array([0, len(part)])
         at = to
 
 
@@ -155,14 +162,14 @@ def text_anchors(docs: DataFrame) -> DataFrame:
     """The segments of all texts in ``docs`` (key, blob, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, data, bounds in blocks(batch.column(2)):
+            for at, before, data, bounds in blocks(batch.column(2)):
                 text, start, strings, anchor = segments(data, bounds)
                 view = memoryview(data)
                 whole = np.fromiter((xxhash.xxh3_64_intdigest(view[a:a + n + LENGTH - 1]) for a, n in zip(start.tolist(), strings.tolist(), strict=True)),
                                     np.uint64, len(start))
                 rows = pa.array(text + at)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start - bounds[text]), pa.array(strings),
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start - bounds[text] + before), pa.array(strings),
                      pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
                     names=["key", "blob", "start", "strings", "anchor", "segment"])
 
@@ -171,39 +178,39 @@ def text_anchors(docs: DataFrame) -> DataFrame:
 
 
 def segment_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the ``wanted`` segments, each read from one document."""
+    """The bytes of the ``wanted`` segments, each read where its row says."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, some in zip(batch.column(0), batch.column(1), strict=True):
                 data, some = text.as_buffer().to_pybytes(), some.as_py()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([s["anchor"] for s in some], pa.int64()), pa.array([s["segment"] for s in some], pa.int64()),
+                    [*(pa.array([s[name] for s in some], pa.int64()) for name in ("anchor", "segment", "copy")),
                      pa.array([data[s["start"]:s["start"] + s["strings"] + LENGTH - 1] for s in some], pa.binary())],
-                    names=["anchor", "segment", "bytes"])
+                    names=["anchor", "segment", "copy", "bytes"])
 
     by_text = wanted.groupBy(F.col("key").alias("k"), F.col("blob").alias("b")).agg(
-        F.collect_list(F.struct("anchor", "segment", "start", "strings")).alias("some"))
+        F.collect_list(F.struct("anchor", "segment", "copy", "start", "strings")).alias("some"))
     return (docs.join(by_text, docs.key.eqNullSafe(by_text.k) & (docs.blob == by_text.b)).select("text", "some")
-            .mapInArrow(run, "anchor long, segment long, bytes binary"))
+            .mapInArrow(run, "anchor long, segment long, copy long, bytes binary"))
 
 
 def compared(texts: DataFrame) -> DataFrame:
     """Runs of repeated strings (from, to) within segments, found among the
-    segments of each anchor."""
+    segments of each anchor.  Second copies only serve to be found."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, before = [], 0, None
         for batch in batches:
-            for anchor, segment, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, segment, copy, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if size >= BLOCK_BYTES // 2 and anchor != held[-1][0]:
                     yield found(held)
                     held, size = [], 0
-                if (anchor, segment) != before:  # documents without a key may deliver a segment again
-                    held.append((anchor, segment, data))
-                    size, before = size + len(data), (anchor, segment)
+                if (anchor, segment, copy) != before:  # documents without a key may deliver a segment again
+                    held.append((anchor, segment, copy, data))
+                    size, before = size + len(data), (anchor, segment, copy)
         if held:
             yield found(held)
 
-    def found(held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    def found(held: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         size = np.array([len(data) for *_, data in held])
         data, ends = np.frombuffer(b"".join(data for *_, data in held), np.uint8), np.cumsum(size)
         room = np.repeat(ends, size) - np.arange(len(data))
@@ -212,12 +219,14 @@ def compared(texts: DataFrame) -> DataFrame:
         edge = np.diff(np.concatenate(([0], repeated.astype(np.int8), [0])))
         start, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         of = np.searchsorted(ends, start, side="right")
-        ids = np.array([(anchor, segment) for anchor, segment, _ in held], np.int64)
+        ids = np.array([ids for *ids, _ in held], np.int64)
+        once = ids[of, 2] == 0
+        start, stop, of = start[once], stop[once], of[once]
         first = ends[of] - size[of]
         return pa.RecordBatch.from_arrays([pa.array(ids[of, 0]), pa.array(ids[of, 1]), pa.array(start - first), pa.array(stop - first)],
                                           names=["anchor", "segment", "from", "to"])
 
-    return (texts.repartition("anchor").sortWithinPartitions("anchor", "segment")
+    return (texts.repartition("anchor").sortWithinPartitions("anchor", "segment", "copy")
             .mapInArrow(run, "anchor long, segment long, from long, to long"))
 
 
@@ -226,16 +235,17 @@ def counted(texts: DataFrame) -> DataFrame:
     segments for one task: equal strings are counted by a hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for anchor, segment, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for anchor, segment, copy, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 view, n = memoryview(data), len(data) - LENGTH + 1
                 strings = np.fromiter((xxhash.xxh3_64_intdigest(view[i:i + LENGTH]) for i in range(n)), np.uint64, n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, anchor)), pa.array(np.full(n, segment)), pa.array(np.arange(n)), pa.array(strings.view(np.int64))],
-                    names=["anchor", "segment", "from", "string"])
+                    [*(pa.array(np.full(n, value)) for value in (anchor, segment, copy)), pa.array(np.arange(n)), pa.array(strings.view(np.int64))],
+                    names=["anchor", "segment", "copy", "from", "string"])
 
-    strings = texts.dropDuplicates(["anchor", "segment"]).mapInArrow(run, "anchor long, segment long, from long, string long")
+    strings = texts.dropDuplicates(["anchor", "segment", "copy"]).mapInArrow(
+        run, "anchor long, segment long, copy long, from long, string long")
     often = strings.groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return strings.join(often, ["anchor", "string"]).select("anchor", "segment", "from", (F.col("from") + 1).alias("to"))
+    return strings.where("copy = 0").join(often, ["anchor", "string"]).select("anchor", "segment", "from", (F.col("from") + 1).alias("to"))
 
 
 #: Anchors with more different segments than this are handled string by string.
@@ -246,14 +256,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``blob`` and ``ranges`` (from, to): the bytes of each text in ``docs``
     (key, blob, text) that lie in repeated strings.  Ranges may overlap."""
     anchors = stored(text_anchors(docs), "anchors")
-    one = F.min(F.struct("blob", "key", "start", "strings"))
-    kinds = stored(anchors.groupBy("anchor", "segment").agg(F.count("*").alias("n"), one.alias("one")), "segments")
-    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    texts = stored(segment_texts(docs, kinds.join(several, "anchor").select("anchor", "segment", "one.*")), "segment_texts")
-    many = several.where(F.col("kinds") > MOST_SEGMENTS)
-    partial = compared(texts.join(many, "anchor", "left_anti")).unionByName(counted(texts.join(many, "anchor", "left_semi")))
-    whole = kinds.where("n > 1").select("anchor", "segment", F.lit(0).cast("long").alias("from"), F.col("one.strings").alias("to"))
-    ranges = anchors.join(whole.unionByName(partial), ["anchor", "segment"]).select(
+    place = F.struct("blob", "key", "start", "strings")
+    kinds = stored(anchors.groupBy("anchor", "segment").agg(
+        F.count("*").alias("n"), F.min(place).alias("one"), F.max(place).alias("other")), "segments")
+    often = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    copies = F.when(F.col("n") > 1, F.array("one", "other")).otherwise(F.array("one"))
+    wanted = kinds.join(often, "anchor").select("anchor", "segment", F.posexplode(copies).alias("copy", "at"))
+    texts = stored(segment_texts(docs, wanted.select("anchor", "segment", "copy", "at.*")), "segment_texts")
+    many = often.where(F.col("kinds") > MOST_SEGMENTS)
+    repeated = compared(texts.join(many, "anchor", "left_anti")).unionByName(counted(texts.join(many, "anchor", "left_semi")))
+    ranges = anchors.join(repeated, ["anchor", "segment"]).select(
         "blob", F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + LENGTH - 1).alias("to")).alias("range"))
     return ranges.groupBy("blob").agg(F.collect_set("range").alias("ranges"))
 
