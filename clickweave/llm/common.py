@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stored`` for the time of a ``with`` block, which has to write what it
+    makes of the table: its folder is deleted at the end."""
+    spark, path = df.sparkSession, work_dir(df.sparkSession, f"llm/{name}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def version_of(key: str, text: str, *others: str) -> Column:
     """What tells a row from others where a key stands for several texts or is
     null: the key, its text's hash and ``others``.  Null keys sort last."""

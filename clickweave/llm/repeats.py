@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.common import stored, text_of
+from clickweave.llm.common import held, stored, text_of
 from clickweave.sources.tables import read_table
 
 LENGTH = 400
@@ -257,14 +257,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     (key, blob, text) that lie in repeated strings.  Ranges may overlap."""
     anchors = stored(text_anchors(docs), "anchors")
     place = F.struct("blob", "key", "start", "strings")
-    kinds = stored(anchors.groupBy("anchor", "segment").agg(
-        F.count("*").alias("n"), F.min(place).alias("one"), F.max(place).alias("other")), "segments")
-    often = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    copies = F.when(F.col("n") > 1, F.array("one", "other")).otherwise(F.array("one"))
-    wanted = kinds.join(often, "anchor").select("anchor", "segment", F.posexplode(copies).alias("copy", "at"))
-    texts = stored(segment_texts(docs, wanted.select("anchor", "segment", "copy", "at.*")), "segment_texts")
-    many = often.where(F.col("kinds") > MOST_SEGMENTS)
-    repeated = compared(texts.join(many, "anchor", "left_anti")).unionByName(counted(texts.join(many, "anchor", "left_semi")))
+    kinds = anchors.groupBy("anchor", "segment").agg(
+        F.count("*").alias("n"), F.min(place).alias("one"), F.when(F.count("*") > 1, F.max(place)).alias("other"))
+    with held(kinds, "segments") as kinds:
+        often = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("n > 1").drop("n")
+        many = often.where(F.col("kinds") > MOST_SEGMENTS)
+        copies = F.when(F.col("n") > 1, F.array("one", "other")).otherwise(F.array("one"))
+        wanted = kinds.join(often, "anchor").select("anchor", "segment", F.posexplode(copies).alias("copy", "at"))
+        with held(segment_texts(docs, wanted.select("anchor", "segment", "copy", "at.*")), "segment_texts") as texts:
+            few, rest = texts.join(many, "anchor", "left_anti"), texts.join(many, "anchor", "left_semi")
+            repeated = stored(compared(few).unionByName(counted(rest)), "repeated")
     ranges = anchors.join(repeated, ["anchor", "segment"]).select(
         "blob", F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + LENGTH - 1).alias("to")).alias("range"))
     return ranges.groupBy("blob").agg(F.collect_set("range").alias("ranges"))

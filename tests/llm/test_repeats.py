@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from clickweave.llm import repeats
+from clickweave.runtime import shared_root
 
 SCHEMA = "doc_id long, text string, blob string, Ranges int"
 
@@ -70,5 +72,14 @@ def test_text_left_and_rows_without_key(spark):
     assert sorted(r.text for r in got) == ["bé", "tiny", "tiny", "éa"]
 
 
+def test_working_tables_are_deleted(spark):
+    root = Path(shared_root(spark), "clickweave", "llm")
+    before = set(root.glob("segment*/*"))
+    copies = "".join(random.Random(14).choice("xyz ") for _ in range(900))
+    result = repeats.remove_repeats(spark.createDataFrame([(1, copies, "", 1), (2, copies, "", 1)], SCHEMA))
+    assert set(root.glob("segment*/*")) == before
+    assert [r.n_removed for r in result.collect()] == [900, 900]
+
+
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).collect() == []
