@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators import products, purchases
+from clickweave.operators import buyers, products, purchases
 from clickweave.runtime import configure
 from clickweave.sources import tables
 
@@ -34,6 +34,19 @@ def goods_carted_together(spark: SparkSession, root: str) -> DataFrame:
                                           products.read_goods(tables.read_goods_table(spark, root)))
 
 
+def goods_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Per visitor, the five products most often carted together with their own."""
+    goods, events = tables.read_goods_table(spark, root), tables.read_event_log(spark, root)
+    return products.goods_suggestions(events, goods, goods_carted_together(spark, root))
+
+
+def likely_buyers(spark: SparkSession, root: str, cutoff: int = 1_761_436_800_000) -> DataFrame:
+    """Per visitor, the chance of an order in the week from ``cutoff`` (epoch
+    ms; by default 2025-10-26)."""
+    configure(spark)
+    return buyers.likely_buyers(tables.read_event_log(spark, root), cutoff)
+
+
 # DuckDB statements of what these queries return, over the tables registered as
 # views under their names.
 
@@ -123,3 +136,25 @@ SELECT goods_id_a, goods_id_b, a.sessions AS sessions_a, b.sessions AS sessions_
        sessions_both * (SELECT count(DISTINCT sid) FROM i) / (a.sessions * b.sessions) AS lift
 FROM p JOIN n a ON a.goods_id = goods_id_a JOIN n b ON b.goods_id = goods_id_b
 """
+
+GOODS_SUGGESTIONS_SQL = EVENTS_CTE + r""",
+c AS (
+    SELECT DISTINCT uid, sid, CAST(g.goods_id AS BIGINT) AS goods_id
+    FROM ev JOIN goods g ON ev.gid = CAST(g.goods_id AS VARCHAR)
+    WHERE en = 'e_ad' AND g.goods_id > 0 AND g.goods_id < 2147483647
+),
+i AS (SELECT DISTINCT sid, goods_id FROM c WHERE sid IS NOT NULL),
+p AS (
+    SELECT a.goods_id AS own, b.goods_id, count(*) AS n
+    FROM i a JOIN i b ON a.sid = b.sid AND a.goods_id <> b.goods_id GROUP BY ALL
+),
+s AS (
+    SELECT v.uid, p.goods_id, sum(n)::BIGINT AS score
+    FROM (SELECT DISTINCT uid, goods_id FROM c) v JOIN p ON v.goods_id = own
+    WHERE p.goods_id IN (SELECT goods_id FROM goods WHERE is_on_sale AND NOT is_delete)
+      AND (v.uid, p.goods_id) NOT IN (SELECT (uid, goods_id) FROM c)
+    GROUP BY ALL
+)
+SELECT uid, row_number() OVER (PARTITION BY uid ORDER BY score DESC, goods_id) AS rank, goods_id, score
+FROM s QUALIFY rank <= 5
+"""
