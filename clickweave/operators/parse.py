@@ -85,6 +85,17 @@ def _decoded(item: Column) -> Column:
     return F.when(~item.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(item))
 
 
+def _params(items: Column) -> Column:
+    """A map of the decoded items.  The last of repeated keys wins; they are
+    rare, so only lines that have some look for later items of the same key."""
+    def is_last(item: Column, at: Column) -> Column:
+        return ~F.exists(F.slice(items, at + 2, F.size(items)), lambda later: later["k"] == item["k"])
+
+    keys = F.transform(items, lambda item: item["k"])
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(unique, F.map_from_entries(items)).otherwise(F.map_from_entries(F.filter(items, is_last)))
+
+
 def extract_params(parsed: DataFrame) -> DataFrame:
     """Decode the query string of lines without a reject reason.
 
@@ -99,15 +110,13 @@ def extract_params(parsed: DataFrame) -> DataFrame:
     once or twice, which keeps the plan small when filters on
     ``reject_reason`` are pushed down through it.
     """
-    # Later duplicates of a key replace earlier ones when the map is built.
-    parsed.sparkSession.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     pending = F.col("reject_reason").isNull()
     df = parsed.withColumn("_kv", F.when(pending, _query_items(F.col("request"))))
     df = df.withColumn("_dec", F.transform(
         "_kv", lambda kv: F.struct(_decoded(kv[0]).alias("k"), _decoded(kv[1]).alias("v"))))
     df = df.withColumn(
         "_bad", F.coalesce(F.exists("_dec", lambda x: x["k"].isNull() | x["v"].isNull()), F.lit(False)))
-    df = df.withColumn("params", F.when(~F.col("_bad"), F.map_from_entries("_dec")))
+    df = df.withColumn("params", F.when(~F.col("_bad"), _params(F.col("_dec"))))
     p = F.col("params")
 
     def get(key: str) -> Column:

@@ -62,6 +62,14 @@ def params_of(spark, request):
 
 def test_last_duplicate_wins(spark):
     assert params_of(spark, "/l?en=e_pv&uid=u&a=1&a=2")["params"]["a"] == "2"
+    p = params_of(spark, "/l?a=1&en=e_s&b=4&uid=u&a=2&en=e_pv&a=3")["params"]
+    assert p == {"a": "3", "b": "4", "en": "e_pv", "uid": "u"}
+
+
+def test_parsing_leaves_the_session_as_it_was(spark):
+    before = spark.conf.get("spark.sql.mapKeyDedupPolicy")
+    params_of(spark, "/l?en=e_pv&uid=u&a=1&a=2")
+    assert spark.conf.get("spark.sql.mapKeyDedupPolicy") == before == "EXCEPTION"
 
 
 def test_items_need_exactly_two_pieces(spark):
