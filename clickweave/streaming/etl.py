@@ -3,9 +3,12 @@ geolocated with exactly the batch rules.
 
 One ``foreachBatch`` writer produces, per micro-batch, the accepted events,
 the quarantine of refused records and per-partition record counts, each into
-a folder owned by the batch id (a replayed batch overwrites its own folders),
-and optionally merges the events into the day-partitioned event store, which
-is idempotent by construction.
+a folder owned by the batch id (a replayed batch overwrites its own folders).
+
+The day-partitioned event store can follow the stream.  Late events touch whole
+days of it, so it is not merged in every batch: the batches' event folders are
+its inbox, and every :data:`MERGE_EVERY` batches the new ones are merged at once.
+The store's commit names the last batch it holds.
 """
 
 from __future__ import annotations
@@ -19,10 +22,16 @@ from pyspark.sql import functions as F
 from clickweave.operators import geo, parse, store
 from clickweave.plans.ingest import accepted_events, range_index
 from clickweave.runtime import configure, work_dir
+from clickweave.sinks.partitions import path_exists
 from clickweave.streaming import runner, sources
 
 STREAM_EVENT_COLUMNS = ("partition", "offset", "access_time", "day", "ip", "en", "uid", "sid", "b_n", "os_n",
                         "kw", "gid", "country", "province", "city")
+EVENT_FILE_SCHEMA = ("partition int, offset long, access_time long, day date, ip string, en string, uid string, sid string, "
+                     "b_n string, os_n string, kw string, gid string, country string, province string, city string, "
+                     "params map<string, string>")
+#: Batches whose events are merged into the event store together.
+MERGE_EVERY = 60
 
 
 def accepted_stream_events(lines: DataFrame, index: geo.RangeIndex) -> DataFrame:
@@ -48,31 +57,45 @@ def etl_paths(base: str, with_store: bool = False) -> EtlPaths:
                     f"{base}/event_store" if with_store else None)
 
 
-def _batch_writer(spark: SparkSession, index: geo.RangeIndex, paths: EtlPaths):
+def _batch_writer(spark: SparkSession, index: geo.RangeIndex, paths: EtlPaths, merge_every: int = MERGE_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = parse.classify_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             folder = f"batch_id={batch_id}"
             events = accepted_events(classified, index)
-            events.select(*STREAM_EVENT_COLUMNS).write.mode("overwrite").parquet(f"{paths.events}/{folder}")
+            columns = (*STREAM_EVENT_COLUMNS, "params") if paths.store else STREAM_EVENT_COLUMNS
+            events.select(*columns).write.mode("overwrite").parquet(f"{paths.events}/{folder}")
             (parse.rejected(classified).select("partition", "offset", "value", "reject_reason")
              .write.mode("overwrite").parquet(f"{paths.quarantine}/{folder}"))
             (classified.groupBy("partition").agg(
                 F.count(F.lit(1)).alias("input_records"),
                 F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
             ).write.mode("overwrite").parquet(f"{paths.audit}/{folder}"))
-            if paths.store:
-                store.load_events(spark, events, paths.store)
         finally:
             classified.unpersist()
+        if paths.store and (batch_id + 1) % merge_every == 0:
+            merge_arrivals(spark, paths, batch_id)
 
     return write
 
 
+def merge_arrivals(spark: SparkSession, paths: EtlPaths, last: int | None = None) -> None:
+    """Merge the events of finished batches, up to ``last``, that the store does
+    not hold yet.  Without ``last`` no query may be writing."""
+    merged = store.event_table(spark, paths.store).current().marks.get("batch_id", -1)
+    folders, batch_id = [], merged + 1
+    while (last is None or batch_id <= last) and path_exists(spark, f"{paths.events}/batch_id={batch_id}/_SUCCESS"):
+        folders.append(f"{paths.events}/batch_id={batch_id}")
+        batch_id += 1
+    if folders:
+        events = spark.read.schema(EVENT_FILE_SCHEMA).parquet(*folders)
+        store.load_events(spark, events, paths.store, {"batch_id": batch_id - 1})
+
+
 def start_stream_etl(spark: SparkSession, records: DataFrame, index: geo.RangeIndex, paths: EtlPaths,
-                     trigger: str = runner.FLOW_TRIGGER):
+                     trigger: str = runner.FLOW_TRIGGER, merge_every: int = MERGE_EVERY):
     """Start the ETL query over ``records`` (topic columns)."""
-    return (records.writeStream.foreachBatch(_batch_writer(spark, index, paths))
+    return (records.writeStream.foreachBatch(_batch_writer(spark, index, paths, merge_every))
             .option("checkpointLocation", paths.checkpoint)
             .trigger(processingTime=trigger)
             .start())
@@ -80,10 +103,12 @@ def start_stream_etl(spark: SparkSession, records: DataFrame, index: geo.RangeIn
 
 def run_stream_etl(spark: SparkSession, root: str, with_store: bool = False,
                    base: str | None = None) -> EtlPaths:
-    """Run the ETL over the stored topic until it is caught up."""
+    """Run the ETL over the stored topic until it is caught up, the store included."""
     configure(spark)
     paths = etl_paths(base or work_dir(spark, "stream_etl"), with_store)
     runner.drain(start_stream_etl(spark, sources.topic_stream(spark, root), range_index(spark, root), paths))
+    if with_store:
+        merge_arrivals(spark, paths)
     return paths
 
 

@@ -2,13 +2,14 @@
 
 Spark's streaming session windows need a watermark, which drops late events,
 so sessions are merged in ``foreachBatch`` instead.  They are stored in pieces
-that end at midnight UTC, partitioned by day.  A batch's accepted events become
-points (visitor, time, events, page views) and are merged, as intervals, with
-the pieces of their own days: ordered by start, an item opens a new piece when
-it starts more than the gap after every earlier item ended.  Other days stay
-untouched.  Readers join the pieces that meet at midnight.  A batch's days change
-in one commit that names the batch, so a batch replayed after a failure is not
-merged twice.
+that end at each full hour, partitioned by day, so that the day of a very active
+visitor is shared by many tasks.  A batch's accepted events become points
+(visitor, time, events, page views) and are merged, as intervals, with the pieces
+of their own hours: ordered by start, an item opens a new piece when it starts
+more than the gap after every earlier item ended.  Other days stay untouched.
+Readers join the pieces that meet at a full hour.  A batch's days change in one
+commit that names the batch, so a batch replayed after a failure is not merged
+twice.
 """
 
 from __future__ import annotations
@@ -20,12 +21,11 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from clickweave.functions.time import utc_day
 from clickweave.operators import parse
-from clickweave.operators.sessions import IDLE_GAP_MS
+from clickweave.operators.sessions import CHUNK_MS, IDLE_GAP_MS
 from clickweave.runtime import configure, work_dir
 from clickweave.sinks.versioned import VersionedTable
 from clickweave.streaming import runner, sources
 
-DAY_MS = 86_400_000
 PIECE_SCHEMA = StructType([
     StructField("uid", StringType()),
     StructField("session_start", LongType()),
@@ -68,7 +68,8 @@ def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_
         try:
             days = [r[0] for r in points.select("day").distinct().collect()]
             if days and table.current().marks.get("batch_id", -1) < batch_id:
-                merged = merge_intervals(table.read(days).unionByName(points), gap_ms, ("uid", "day"))
+                items = table.read(days).unionByName(points).withColumn("hour", F.floor(F.col("session_start") / CHUNK_MS))
+                merged = merge_intervals(items, gap_ms, ("uid", "day", "hour"))
                 table.replace(merged.hint("rebalance", "day"), days, {"batch_id": batch_id})
         finally:
             points.unpersist()
@@ -77,11 +78,11 @@ def session_batch_writer(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_
 
 
 def read_sessions(spark: SparkSession, path: str, gap_ms: int = IDLE_GAP_MS) -> DataFrame:
-    """Whole sessions.  Only pieces within the gap of midnight can go on in the
-    day beside theirs, a few per visitor and day; all others are complete."""
+    """Whole sessions.  Only pieces within the gap of a full hour can go on in the
+    hour beside theirs, two per visitor and hour at most; all others are complete."""
     pieces = VersionedTable(spark, path, PIECE_SCHEMA).read()
-    midnight = F.unix_date("day").cast("long") * DAY_MS
-    at_edge = (F.col("session_start") - midnight <= gap_ms) | (midnight + DAY_MS - F.col("session_end") <= gap_ms)
+    hour = F.floor(F.col("session_start") / CHUNK_MS) * CHUNK_MS
+    at_edge = (F.col("session_start") - hour <= gap_ms) | (hour + CHUNK_MS - F.col("session_end") <= gap_ms)
     joined = merge_intervals(pieces.where(at_edge), gap_ms)
     return pieces.where(~at_edge).select(*SESSION_COLUMNS).unionByName(joined.select(*SESSION_COLUMNS))
 

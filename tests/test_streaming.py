@@ -17,11 +17,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickweave.operators import flow, parse, store
+from clickweave.plans.ingest import accepted_events, range_index
 from clickweave.streaming import carts as stream_carts
 from clickweave.streaming import etl as stream_etl
 from clickweave.streaming import flow as stream_flow
+from clickweave.streaming import runner, sources, words
 from clickweave.streaming import sessions as stream_sessions
-from clickweave.streaming import words
 
 PIECES = 3
 
@@ -85,6 +86,24 @@ def test_etl_outputs_partition_the_records(spark, small_root, scratch):
     assert stored.count() == distinct
 
 
+def test_store_takes_in_several_batches_at_once(spark, small_root, scratch):
+    root, deliver, topic = warehouse(small_root, scratch)
+    paths, index = stream_etl.etl_paths(f"{scratch}/etl", with_store=True), range_index(spark, root)
+    held = []
+    for i in range(PIECES):
+        deliver(i)
+        runner.drain(stream_etl.start_stream_etl(spark, sources.topic_stream(spark, root), index, paths, merge_every=2))
+        held.append(store.event_table(spark, paths.store).current().marks.get("batch_id"))
+    assert held == [None, 1, 1]
+    stream_etl.merge_arrivals(spark, paths)
+    stream_etl.merge_arrivals(spark, paths)  # nothing new
+    assert store.event_table(spark, paths.store).current().number == 2
+    store.load_events(spark, accepted_events(parse.classify_lines(spark.createDataFrame(topic[["value"]])), index), f"{scratch}/whole")
+    stored, whole = (store.read_requests(spark, path).withColumn("params", F.to_json(F.array_sort(F.map_entries("params"))))
+                     for path in (paths.store, f"{scratch}/whole"))
+    assert stored.count() == whole.count() and stored.exceptAll(whole).isEmpty()
+
+
 def test_stream_flow_equals_batch_flow(spark, small_root, scratch):
     root, deliver, topic = warehouse(small_root, scratch)
     got = run_in_pieces(stream_flow.stream_location_flow, spark, root, deliver, f"{scratch}/flow")
@@ -119,6 +138,18 @@ def test_stream_sessions_equal_brute_force(spark, small_root, scratch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, exp.collect()))
 
 
+def test_session_over_many_hours_stays_whole(spark, scratch):
+    """A visitor active from 21:30 to 02:30, told in two interleaved batches."""
+    write = stream_sessions.session_batch_writer(spark, f"{scratch}/sessions")
+    times = [86_400 - 9_000 + 100 * i for i in range(181)]
+    for batch_id in (0, 1):
+        lines = [(f"1.2.3.4|{t}.0|s:80|/l?en=e_pv&uid=m",) for t in times[batch_id::2]]
+        write(spark.createDataFrame(lines, "value string"), batch_id)
+    assert len({r["session_start"] // 3_600_000 for r in spark.read.parquet(f"{scratch}/sessions").collect()}) == 6
+    got = stream_sessions.read_sessions(spark, f"{scratch}/sessions").collect()
+    assert [tuple(r) for r in got] == [("m", times[0] * 1000, times[-1] * 1000, 181, 181)]
+
+
 def test_publish_stream_restarts_give_one_result(spark, small_root, scratch):
     root, deliver, topic = warehouse(small_root, scratch)
     pieces = run_in_pieces(stream_flow.publish_flow_stream, spark, root, deliver, f"{scratch}/pub")
