@@ -11,12 +11,13 @@ in the entry for the bit in which they differ (in all entries if they are
 equal).  Every fingerprint that shares an entry is verified bit by bit.  Equal
 fingerprints are merged first, so copies cost nothing here, and fingerprints
 that share an entry are searched outwards from one to the next instead of in
-pairs.
+pairs.  Entries with very many fingerprints are split by digits of the other half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ MAX_BITS = 3
 HASH_SEED = 42
 #: Shingles hashed at once; longer texts are counted piece by piece.
 BLOCK = 200_000
+#: Fingerprints of one index entry that a task compares; larger entries are split.
+CROWDED = 1 << 13
 
 
 def fingerprint(text: str, shingle: int = SHINGLE_WORDS) -> int:
@@ -88,7 +91,7 @@ def close(entry: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether a and b, which share ``entry``, are linked and this is the first
     entry that they share, so that a link is reported by one entry only."""
     differ = a ^ b
-    slot = (entry >> np.uint64(32)).astype(np.int64)
+    slot = (entry >> np.uint64(32) & np.uint64(63)).astype(np.int64)
     high, low = differ >> np.uint64(32), differ & np.uint64(0xFFFFFFFF)
     in_low = slot >= 32
     half = np.where(in_low, low, high)
@@ -128,27 +131,79 @@ def links_within(entry: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(left), np.concatenate(right)
 
 
-def links(prints: DataFrame) -> DataFrame:
-    """Pairs ``a > b`` of different fingerprints that connect every component."""
+def narrower(crowded: DataFrame) -> DataFrame:
+    """The 56 narrower entries of each fingerprint in a crowded one.
+
+    Linked fingerprints differ in at most three of the eight hexadecimal digits
+    of their other half, so five digits agree.  Each choice of five is added to
+    the entry, without loss; a narrower entry has at most ``CROWDED`` fingerprints.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        choices = np.array(list(combinations(range(8), 5)), np.uint64) * np.uint64(4)
+        place = np.arange(5, dtype=np.uint64) * np.uint64(4)
+        for batch in batches:
+            for at in range(0, len(batch), 4096):
+                entry, own = (c[at:at + 4096].to_numpy(zero_copy_only=False).view(np.uint64) for c in batch.columns)
+                other = np.where(entry >> np.uint64(37) == 0, own & np.uint64(0xFFFFFFFF), own >> np.uint64(32))
+                digits = ((other[:, None, None] >> choices) & np.uint64(15)) << place
+                chosen = digits.sum(axis=2, dtype=np.uint64) | np.arange(len(choices), dtype=np.uint64) << np.uint64(20)
+                keys = entry[:, None] | chosen << np.uint64(38)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(own, len(choices)).view(np.int64))],
+                    names=["entry", "fingerprint"])
+
+    return crowded.select("entry", "fingerprint").mapInArrow(run, "entry long, fingerprint long")
+
+
+def compared(indexed: DataFrame, most: int) -> DataFrame:
+    """Links ``a > b`` within each entry.  Entries with more than about ``most``
+    fingerprints are not compared and never held whole: their rows are passed on
+    as ``entry`` and ``a``, without ``b``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
+        nothing = np.zeros(0, np.uint64)
+        held, crowded = (nothing, nothing), None
         for batch in batches:
-            got = [np.concatenate((h, c.to_numpy(zero_copy_only=False).view(np.uint64)))
-                   for h, c in zip(held, batch.columns, strict=True)]
-            cut = int(np.searchsorted(got[0], got[0][-1])) if len(got[0]) else 0  # the last entry may go on
-            held = [g[cut:] for g in got]
-            if cut:
-                yield from found(got[0][:cut], got[1][:cut])
+            entry, own = (np.concatenate((h, c.to_numpy(zero_copy_only=False).view(np.uint64)))
+                          for h, c in zip(held, batch.columns, strict=True))
+            held = nothing, nothing
+            if crowded is not None and (more := entry == crowded).any():
+                yield passed_on(entry[more], own[more])
+                entry, own = entry[~more], own[~more]
+            if not len(entry):
+                continue
+            last = entry == entry[-1]  # this entry may go on
+            if not last.all():
+                yield found(entry[~last], own[~last])
+            held = entry[last], own[last]
+            if len(held[0]) > most:
+                yield passed_on(*held)
+                held, crowded = (nothing, nothing), entry[-1]
         if len(held[0]):
-            yield from found(*held)
+            yield found(*held)
 
-    def found(entry: np.ndarray, own: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def found(entry: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
         a, b = (x.view(np.int64) for x in links_within(entry, own))
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))],
+                                          names=["entry", "a", "b"])
+
+    def passed_on(entry: np.ndarray, own: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(entry.view(np.int64)), pa.array(own.view(np.int64)), pa.nulls(len(own), pa.int64())],
+                                          names=["entry", "a", "b"])
+
+    return indexed.repartition("entry").sortWithinPartitions("entry").mapInArrow(run, "entry long, a long, b long")
+
 
-    return (entries(prints).repartition("entry").sortWithinPartitions("entry")
-            .mapInArrow(run, "a long, b long"))
+def links(prints: DataFrame, most: int = CROWDED) -> DataFrame:
+    """Pairs ``a > b`` of different fingerprints that connect every component.
+    Entries with more than ``most`` fingerprints are split into narrower ones."""
+    first = stored(compared(entries(prints), most), "links")
+    pairs = first.where("b IS NOT NULL").select("a", "b")
+    crowded = first.where("b IS NULL").select("entry", F.col("a").alias("fingerprint"))
+    if crowded.isEmpty():
+        return pairs
+    return pairs.union(compared(narrower(crowded), CROWDED).select("a", "b"))
 
 
 def connected(edges: DataFrame) -> DataFrame:

@@ -83,6 +83,31 @@ def test_large_entries_give_the_same_components():
     assert least == brute_components({f: f for f in own.tolist()})
 
 
+def test_crowded_entries_are_split_without_losing_links(spark):
+    """Fingerprints that agree in one half and crowd its entries; some are linked."""
+    draw = np.random.default_rng(5)
+    own = set()
+    for half in (0, 32):
+        for centre in draw.integers(0, 1 << 32, 60).tolist():
+            near = [centre ^ sum(1 << b for b in draw.choice(32, n, replace=False).tolist()) for n in (0, 1, 2, 3, 3)]
+            own |= {x << half | (0x89ABCDEF ^ int(draw.integers(0, 2)) << 7) << (32 - half) for x in near}
+    signed = {f: f - (1 << 64) if f >> 63 else f for f in own}
+    prints = spark.createDataFrame([(v,) for v in signed.values()], "fingerprint long")
+    crowded = simhash.compared(simhash.entries(prints), 50).where("b IS NULL")
+    assert crowded.groupBy("entry").count().where("count < 50").isEmpty() and not crowded.isEmpty()
+    expected = brute_components({f: f for f in own})
+    for most in (50, simhash.CROWDED):
+        least = {f: f for f in own}
+        pairs = [(r.a % (1 << 64), r.b % (1 << 64)) for r in simhash.links(prints, most).collect()]
+        assert all((a ^ b).bit_count() <= 3 for a, b in pairs)
+        before = None
+        while before != least:
+            before = dict(least)
+            for a, b in pairs:
+                least[a] = least[b] = min(least[a], least[b])
+        assert least == expected
+
+
 def test_one_document_of_each_component_stays(spark):
     text = "the quick brown fox jumps over the lazy dog " * 5
     rows = [(3, text, "a", 1, 1), (2, text, "b", 1, 1), (2, text, "b", 1, 1), (7, "quite another text", "c", 1, 1),
