@@ -88,3 +88,29 @@ def test_retention_by_sunday_weeks(spark):
     assert sorted(map(tuple, history.visitor_retention(df).collect())) == [
         (dt.date(2025, 10, 26), 0, 2, 2, 1.0), (dt.date(2025, 10, 26), 1, 2, 1, 0.5),
         (dt.date(2025, 10, 26), 3, 2, 1, 0.5), (dt.date(2025, 11, 2), 0, 1, 1, 1.0)]
+
+
+def test_suggestions_do_not_depend_on_the_blocks(spark):
+    # Made-up carts: every fourth visitor carts product 1, some share sessions' baskets, one id is unknown.
+    rng = random.Random(8)
+    rows = [("e_ad", f"u{v}", rng.choice([f"s{v}", f"s{v}", None]), str(gid)) for v in range(60)
+            for gid in {1 if v % 4 == 0 else 2, *(rng.randrange(1, 25) for _ in range(rng.randrange(5)))}]
+    events = spark.createDataFrame(rows, "en string, uid string, sid string, gid string")
+    goods = spark.createDataFrame([(g, 1, g % 5 != 0, g % 7 == 0) for g in range(1, 24)],
+                                  "goods_id long, cat_id int, is_on_sale boolean, is_delete boolean")
+    baskets, carted = defaultdict(set), defaultdict(set)
+    for _, uid, sid, gid in rows:
+        if int(gid) < 24:
+            carted[uid].add(int(gid))
+            if sid is not None:
+                baskets[sid].add(int(gid))
+    want = set()
+    for uid, own in carted.items():
+        score = {c: sum(len(own & b) for b in baskets.values() if c in b)
+                 for c in range(1, 24) if c not in own and c % 5 and c % 7}
+        best = sorted((-n, c) for c, n in score.items() if n)[:5]
+        want |= {(uid, rank, c, -n) for rank, (n, c) in enumerate(best, 1)}
+    together = products.goods_carted_together(events, products.read_goods(goods))
+    for blocks in ({}, {"most_pairs": 100, "most_carted": 50}):
+        got = products.goods_suggestions(events, goods, together, **blocks).collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
