@@ -38,6 +38,13 @@ TOTALS_SCHEMA = StructType(
 DAY_MS = 86_400_000
 
 
+def one_file(counts: DataFrame) -> DataFrame:
+    """The few rows of an aggregate in one partition.  They are moved there:
+    ``coalesce`` would run the whole aggregate in one task, which then holds the
+    memory of all its partitions at once."""
+    return counts.repartition(1)
+
+
 def counted(events: DataFrame) -> DataFrame:
     """The running counts of each place (``kind`` all), and of each visitor
     (uid) and session (sid) there, for a stateful query.
@@ -88,7 +95,7 @@ def apply_differences(totals: VersionedTable, changed: DataFrame, batch_id: int)
     both = totals.read(list(days)).unionByName(differences(changed))
     sums = {"nu": F.max, "pv": F.max}  # totals that only grow
     merged = both.groupBy(*PLACE).agg(*[sums.get(m, F.sum)(m).alias(m) for m in flow.MEASURES])
-    totals.replace(merged.coalesce(1), list(days), {"batch_id": batch_id, "arrived": arrived})
+    totals.replace(one_file(merged), list(days), {"batch_id": batch_id, "arrived": arrived})
     return sorted(days)
 
 
@@ -167,8 +174,7 @@ def distinct_visitors(spark: SparkSession, visits: DataFrame, key: str, name: st
     schema = StructType([visits.schema[key], StructField(name, LongType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-        new.coalesce(1).write.mode("overwrite").parquet(f"{base}/new_visitors/batch_id={batch_id}")
+        one_file(batch.groupBy(key).agg(F.count(F.lit(1)).alias(name))).write.mode("overwrite").parquet(f"{base}/new_visitors/batch_id={batch_id}")
 
     q = (pairs.writeStream.outputMode("append").foreachBatch(write)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=runner.FLOW_TRIGGER).start())

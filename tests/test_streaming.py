@@ -248,3 +248,10 @@ def test_visitors_online_at_each_minute(spark, small_root, scratch):
             online.setdefault(minute * 60, set()).add(r["uid"])
     rows = got.select(F.unix_seconds("minute"), "visitors").collect()
     assert {r[0]: r[1] for r in rows} == {minute: len(uids) for minute, uids in online.items()}
+
+
+def test_one_file_leaves_the_work_before_it_spread(spark):
+    rows = spark.range(0, 100, 1, 4).withColumn("task", F.spark_partition_id())
+    one = stream_flow.one_file(rows)
+    assert one.rdd.getNumPartitions() == 1
+    assert one.select("task").distinct().count() == 4
