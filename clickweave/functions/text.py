@@ -26,5 +26,4 @@ def split_dropping_trailing_empty(col: Column, sep: str) -> Column:
     Mirrors the usual "split, then discard empty fields at the end" convention:
     ``a|b||`` gives ``[a, b]`` while inner empty pieces are kept.
     """
-    quoted = "\\" + sep
-    return F.split(F.regexp_replace(col, quoted + r"+\z", ""), quoted)
+    return F.split(F.rtrim(col, F.lit(sep)), "\\" + sep)

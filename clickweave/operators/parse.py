@@ -81,8 +81,10 @@ def _query_items(request: Column) -> Column:
 
 def _decoded(item: Column) -> Column:
     """The URL-decoded item; null when a '%' is not followed by two hex digits
-    (the decoder itself would read ``%+c`` as a number)."""
-    return F.when(~item.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(item))
+    (the decoder itself would read ``%+c`` as a number).  Most items have no
+    escape, which is much faster to find than to decode."""
+    return F.when(~item.contains("%"), F.replace(item, F.lit("+"), F.lit(" "))).when(
+        ~item.rlike("%(?![0-9A-Fa-f]{2})"), F.try_url_decode(item))
 
 
 def _params(items: Column) -> Column:

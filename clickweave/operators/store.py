@@ -63,7 +63,7 @@ def store_rows(events: DataFrame) -> DataFrame:
 
 def merge_events(rows: DataFrame) -> DataFrame:
     """One row per key: the greatest by :data:`WINNER_ORDER`."""
-    ordered = F.struct(*WINNER_ORDER, F.array_sort(F.map_entries("params")).alias("_params"))
+    ordered = F.struct(*WINNER_ORDER, F.sort_array(F.map_entries("params")).alias("_params"))
     merged = rows.groupBy(*STORE_KEY).agg(F.max(ordered).alias("_row"))
     return merged.select(*STORE_KEY, utc_day(F.col("access_time")).alias("day"), *[f"_row.{c}" for c in WINNER_ORDER],
                          F.map_from_entries("_row._params").alias("params")).select(*REQUEST_COLUMNS)
