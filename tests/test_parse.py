@@ -137,3 +137,11 @@ def test_task_parameters_must_be_one_json_object(spark):
     params = [good, f" {good}\n", good + " x", good + good, f"{good},{good}", good.replace('"', "'"), "[]", "x", None]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(params)], "task_id long, task_param string")
     assert [r.task_id for r in tasks.task_window(df).where("valid").orderBy("task_id").collect()] == [0, 1]
+
+
+def test_kept_lines_hold_the_raw_text_only_if_refused(spark):
+    lines = spark.createDataFrame([(DAY, "junk"), (DAY, f"1.2.3.4|7|s:80|{Q}")], "log_day date, value string")
+    kept = parse.without_texts(parse.classify_lines(lines))
+    assert "request" not in kept.columns
+    assert {(r["value"], r["reject_reason"], r["uid"]) for r in kept.collect()} == {
+        ("junk", "field_count", None), (None, None, "u1")}
