@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -60,6 +61,9 @@ def test_backfill_equals_single_load(spark, small_root, scratch):
     loaded = etl.load_event_store(spark, small_root, workspace=f"{scratch}/ld")
     back = store.read_store(spark, f"{scratch}/bf/event_store")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, loaded.collect()))
+    # Late events must not have a full day written again.
+    written = spark.read.parquet(*glob.glob(f"{scratch}/bf/event_store/version=*/day=*")).count()
+    assert written < 1.3 * back.count()
 
 
 def test_replace_task_result_keeps_other_tasks(spark, scratch):
